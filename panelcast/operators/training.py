@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.linear import linear_prediction
 from panelcast.operators.registry import join_small
+from panelcast.session import reliable_checkpoint
 from panelcast.spec import DEFAULT_FEATURES, FLAG_COLUMNS
 
 GROUP = "_g"
@@ -221,7 +222,7 @@ def ridge_table(weights: DataFrame, features: list[str] = NUMERIC_FEATURES) -> D
     return head.unionByName(body)
 
 
-def poisson_fit(folded: DataFrame, stats: DataFrame, iterations: int = 12, l2: float = 1.0,
+def poisson_fit(folded: DataFrame, stats: DataFrame, iterations: int = 8, l2: float = 1.0,
                 features: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Poisson regression with log link by iteratively reweighted least squares.
 
@@ -245,7 +246,7 @@ def poisson_fit(folded: DataFrame, stats: DataFrame, iterations: int = 12, l2: f
         mu = F.exp(F.col("_eta"))
         z = F.col("_eta") + (F.col("_y") - mu) / mu
         gram = weighted_gram(cur, [F.col("_x")[i] for i in range(p)], z, mu)
-        coefs = solve_gram(gram, p, l2).checkpoint(eager=True)
+        coefs = reliable_checkpoint(solve_gram(gram, p, l2))
     train.unpersist()
     return coefs
 
@@ -296,8 +297,8 @@ class Fitted:
         # Per-fold summaries are tiny (one row per group and fold) and reused by
         # every candidate: checkpoint them to the shared folder once, which
         # also cuts their lineage and makes their size checks free.
-        self.stats = fold_stats(folded).checkpoint(eager=True)
-        self.ridge = ridge_weights(ridge_fit(folded, self.stats, l2), self.stats).checkpoint(eager=True)
+        self.stats = reliable_checkpoint(fold_stats(folded))
+        self.ridge = reliable_checkpoint(ridge_weights(ridge_fit(folded, self.stats, l2), self.stats))
         self._board: DataFrame | None = None
 
     def validation_rows(self) -> DataFrame:
@@ -308,7 +309,7 @@ class Fitted:
     def leaderboard(self) -> DataFrame:
         if self._board is None:
             preds = candidate_predictions(self.stats, self.ridge)
-            self._board = errors(self.validation_rows(), preds).checkpoint(eager=True)
+            self._board = reliable_checkpoint(errors(self.validation_rows(), preds))
         return self._board
 
     def ols1(self) -> DataFrame:

@@ -59,3 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/panelcast/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise a small, reused frame into the shared checkpoint folder.
+
+    The frame is persisted first so the eager checkpoint computes it once,
+    then released; the result reads from the checkpoint files, which cuts
+    the lineage and survives the loss of any executor.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
