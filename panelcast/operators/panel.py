@@ -25,20 +25,18 @@ def _payload(df: DataFrame, spec: PanelSpec) -> list[str]:
 def clean_panel(df: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     """One row per ``(key, date)``: exact repeats collapse, conflicting keys drop out.
 
-    A single aggregation keyed by ``(key, date)`` keeps the smallest and the
-    largest whole row; the key is sound when both are equal. Both aggregates
-    combine map-side, so many copies of one row shrink before the shuffle.
+    ``distinct()`` collapses exact repeats with a hash aggregation that
+    combines copies map-side, so even a row copied millions of times costs one
+    small partial state per task. A peer count over the key's dates then drops
+    keys left with more than one distinct row. That window hash-partitions by
+    key, which already satisfies the per-series ``(segment, key)`` windows and
+    groupings downstream, so features and forecasts add no further shuffle.
     Rows with a null key or date are left out.
     """
-    payload = _payload(df, spec)
-    row = F.struct(*[F.col(c) for c in payload])
-    grouped = (
-        df.filter(F.col(spec.key).isNotNull() & F.col(spec.date).isNotNull())
-        .groupBy(spec.key, spec.date)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-    )
-    return grouped.select(*[F.col("_lo")[c].alias(c) if c in payload else F.col(c) for c in df.columns])
+    rows = df.filter(F.col(spec.key).isNotNull() & F.col(spec.date).isNotNull()).distinct()
+    peers = Window.partitionBy(spec.key).orderBy(spec.date).rangeBetween(Window.currentRow, Window.currentRow)
+    counted = rows.withColumn("_n", F.count(F.lit(1)).over(peers))
+    return counted.filter(F.col("_n") == 1).drop("_n")
 
 
 def quarantine(df: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
