@@ -32,6 +32,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema (no inference)."""
     opts = dict(CSV_OPTIONS)
+    # An unquoted empty field is null and a quoted one ("") the empty string:
+    # the parser reports the first as the null marker, the second as emptyValue.
+    opts["nullValue"] = "\u0000"
     opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(path)
 
