@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.panel import clean_panel
 from panelcast.session import job_folder
@@ -18,9 +19,17 @@ LONG_HORIZON = 28
 SLICE_DATE = dt.date(2018, 10, 3)
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel: one row per (SKU, Date), NaN as null."""
-    return clean_panel(read_panel(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """The clean panel: one row per (SKU, Date), NaN as null.
+
+    ``until`` drops later dates *before* cleaning, as a filter pushed into the
+    Parquet scan. That is safe because whether a key is clean depends only on
+    the rows of that same key and date.
+    """
+    raw = read_panel(spark, data_dir)
+    if until is not None:
+        raw = raw.filter(F.col("Date") <= F.lit(until))
+    return clean_panel(raw)
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:

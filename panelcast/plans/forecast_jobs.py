@@ -108,18 +108,24 @@ def score_first_segment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- forecasts --------------------------------------------------------------------------------
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fc.recursive_forecast(panel(spark, data_dir), registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON)
+    rows = panel(spark, data_dir, until=_last(FIRST_DATE, SHORT_HORIZON))
+    out = fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON)
     return out.select("SKU", "Date", "cluster_id", "Qty_predicted")
 
 
+def _last(first: dt.date, horizon: int) -> dt.date:
+    return first + dt.timedelta(days=horizon - 1)
+
+
 def forecast_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day forecast with partial means, unordered (the shared core of the 7-day jobs)."""
-    return fc.recursive_forecast(panel(spark, data_dir), registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON)
+    rows = panel(spark, data_dir, until=_last(FIRST_DATE, SHORT_HORIZON))
+    return fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON)
 
 
 def forecast_28d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.recursive_forecast(panel(spark, data_dir), registry(spark, data_dir), FIRST_DATE, LONG_HORIZON,
-                                 STRICT_FEATURES)
+    rows = panel(spark, data_dir, until=_last(FIRST_DATE, LONG_HORIZON))
+    return fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, LONG_HORIZON, STRICT_FEATURES)
 
 
 def forecast_7d_partial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,8 @@ def forecast_all_segments_once(spark: SparkSession, data_dir: str) -> DataFrame:
     values = settings_dict(settings(spark, data_dir))
     first = setting_date(values, "first_date", FIRST_DATE)
     horizon = setting_int(values, "horizon", SHORT_HORIZON)
-    out = fc.recursive_forecast(panel(spark, data_dir), registry(spark, data_dir), first, horizon)
+    out = fc.recursive_forecast(panel(spark, data_dir, until=_last(first, horizon)), registry(spark, data_dir),
+                                first, horizon)
     table = f"{output_folder(spark, 'scheduled')}/forecast_output"
     publish_version(out, table)
     return read_version(spark, table).orderBy("SKU", "Date")
@@ -244,7 +251,7 @@ def prediction_writeback(spark: SparkSession, data_dir: str, day: dt.date = FIRS
 def recursive_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2018, 9, 3),
                        horizon: int = LONG_HORIZON) -> DataFrame:
     """Recursive 28-day backtest over the last history days, with a naive lag-7 reference error."""
-    history = panel(spark, data_dir).filter(F.col("Date") < F.lit(FIRST_DATE))
+    history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
     fcst = fc.recursive_forecast(history, registry(spark, data_dir), first, horizon)
     stored = feat.lag_features(history).select("SKU", "Date", "cluster_id", "Qty", "lag_7")
     joined = fcst.join(stored, ["SKU", "Date", "cluster_id"], "inner").filter(F.col("Qty").isNotNull())
