@@ -13,6 +13,14 @@ Subpackages:
 * ``plans``      end-to-end jobs taking ``(spark, data_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from panelcast.spec import FeatureSpec, PanelSpec
 
+# Functions this package hands to executors (pandas functions, batch predictors)
+# are pickled by value, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["FeatureSpec", "PanelSpec"]
