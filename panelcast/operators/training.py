@@ -129,19 +129,53 @@ def centered(features: list[str]) -> list[Column]:
     return [F.coalesce(F.col(c) - F.col(f"m_{c}"), F.lit(0.0)) for c in features]
 
 
+GRAM_SCHEMA = T.StructType([
+    T.StructField(GROUP, T.IntegerType()),
+    T.StructField(FOLD, T.IntegerType()),
+    T.StructField("s", T.ArrayType(T.DoubleType())),
+])
+
+
+def _gram_layout(p: int) -> tuple[int, int, int, int]:
+    """Offsets in the packed sums vector: [sw, swz, n | swx (p) | swxz (p) | swxx upper triangle]."""
+    return 3, 3 + p, 3 + 2 * p, 3 + 2 * p + p * (p + 1) // 2
+
+
 def weighted_gram(rows: DataFrame, xs: list[Column], z: Column, w: Column) -> DataFrame:
-    """Per group and fold: the sums a weighted least-squares solve needs.
+    """Per group and fold: the sums a weighted least-squares solve needs, packed in one array ``s``.
 
-    ``sw``, ``swz``, ``swx_i``, ``swxz_i`` and the upper triangle ``swxx_i_j``.
-    One aggregation with map-side partial sums; its output is one row per
-    group and fold whatever the number of rows.
+    Each task reduces its rows to one small vector per group with NumPy
+    (``X' W X`` and friends), which acts as a map-side combine; the partial
+    vectors are then added across tasks by a distributed sum over their
+    positions. No group's rows are ever gathered, and the output is one row
+    per group and fold whatever the number of rows.
     """
     p = len(xs)
-    aggs = [F.sum(w).alias("sw"), F.sum(w * z).alias("swz"), F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(w * xs[i]).alias(f"swx_{i}") for i in range(p)]
-    aggs += [F.sum(w * xs[i] * z).alias(f"swxz_{i}") for i in range(p)]
-    aggs += [F.sum(w * xs[i] * xs[j]).alias(f"swxx_{i}_{j}") for i in range(p) for j in range(i, p)]
-    return rows.groupBy(GROUP, FOLD).agg(*aggs)
+    iu = np.triu_indices(p)
+    frame = rows.select(F.col(GROUP).cast("int").alias(GROUP), F.col(FOLD).cast("int").alias(FOLD),
+                        F.array(*[x.cast("double") for x in xs]).alias("_x"), z.cast("double").alias("_z"),
+                        w.cast("double").alias("_w"))
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for (g, k), part in batch.groupby([GROUP, FOLD]):
+                x = np.vstack(part["_x"].to_numpy()).astype(float)
+                zz = part["_z"].to_numpy(dtype=float)
+                ww = part["_w"].to_numpy(dtype=float)
+                wx = x * ww[:, None]
+                vec = np.concatenate([[ww.sum(), (ww * zz).sum(), float(len(part))], wx.sum(axis=0),
+                                      (wx * zz[:, None]).sum(axis=0), (x.T @ wx)[iu]])
+                key = (int(g), int(k))
+                acc[key] = acc[key] + vec if key in acc else vec
+        yield pd.DataFrame({GROUP: [k[0] for k in acc], FOLD: [k[1] for k in acc],
+                            "s": [v.tolist() for v in acc.values()]})
+
+    partials = frame.mapInPandas(partial, GRAM_SCHEMA)
+    cells = partials.select(GROUP, FOLD, F.posexplode("s").alias("pos", "v"))
+    summed = cells.groupBy(GROUP, FOLD, "pos").agg(F.sum("v").alias("v"))
+    packed = summed.groupBy(GROUP, FOLD).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_s"))
+    return packed.select(GROUP, FOLD, F.transform("_s", lambda e: e["v"]).alias("s"))
 
 
 COEF_SCHEMA = T.StructType([
@@ -158,31 +192,30 @@ def solve_gram(gram: DataFrame, p: int, l2: float) -> DataFrame:
     Runs in ``mapInPandas`` over the gram rows (one per group and fold), so
     the solves are spread over executors.
     """
+    a_x, a_xz, a_xx, end = _gram_layout(p)
+    iu = np.triu_indices(p)
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for row in batch.to_dict("records"):
-                sw = row["sw"] or 0.0
-                if sw <= 0:
-                    out.append((row[GROUP], row[FOLD], None, None))
+            for g, k, packed in zip(batch[GROUP], batch[FOLD], batch["s"]):
+                s = np.asarray(packed, dtype=float)
+                sw, swz = s[0], s[1]
+                if not sw > 0:
+                    out.append((int(g), int(k), None, None))
                     continue
-                sx = np.array([row[f"swx_{i}"] for i in range(p)], dtype=float)
-                sxz = np.array([row[f"swxz_{i}"] for i in range(p)], dtype=float)
+                sx, sxz = s[a_x:a_xz], s[a_xz:a_xx]
                 sxx = np.zeros((p, p))
-                for i in range(p):
-                    for j in range(i, p):
-                        sxx[i, j] = sxx[j, i] = row[f"swxx_{i}_{j}"]
-                mx, mz = sx / sw, row["swz"] / sw
+                sxx[iu] = s[a_xx:end]
+                sxx = sxx + np.triu(sxx, 1).T
+                mx, mz = sx / sw, swz / sw
                 a = sxx - np.outer(sx, sx) / sw + l2 * np.eye(p)
-                b = sxz - sx * row["swz"] / sw
+                b = sxz - sx * swz / sw
                 beta = np.linalg.lstsq(a, b, rcond=None)[0] if l2 == 0 else np.linalg.solve(a, b)
-                out.append((row[GROUP], row[FOLD], float(mz - mx @ beta), [float(v) for v in beta]))
+                out.append((int(g), int(k), float(mz - mx @ beta), [float(v) for v in beta]))
             yield pd.DataFrame(out, columns=[GROUP, FOLD, "b0", "beta"])
 
-    cols = [GROUP, FOLD, "sw", "swz"] + [f"swx_{i}" for i in range(p)] + [f"swxz_{i}" for i in range(p)]
-    cols += [f"swxx_{i}_{j}" for i in range(p) for j in range(i, p)]
-    return gram.select(*cols).mapInPandas(solve, COEF_SCHEMA)
+    return gram.select(GROUP, FOLD, "s").mapInPandas(solve, COEF_SCHEMA)
 
 
 # --- candidates -----------------------------------------------------------------------------

@@ -98,3 +98,20 @@ def test_stream_equals_batch_on_timely_lines(spark, tmp_path):
     assert as_set(out) == as_set(expected) == as_set(again)
     late = spark.read.parquet(str(tmp_path / "out" / "late"))
     assert sorted(r["line_id"] for r in late.collect()) == [2]
+
+
+def test_trained_models_beat_the_segment_mean(spark, sf_small):
+    from panelcast.plans import training_jobs
+
+    mean = {(r["cluster_id"], r["fold"]): r["rmse"]
+            for r in training_jobs.segment_mean_baseline(spark, sf_small).collect() if r["fold"] >= 0}
+    poisson = training_jobs.poisson_glm_per_segment(spark, sf_small).collect()
+    assert poisson and all(r["rmse"] < mean[(r["cluster_id"], r["fold"])] for r in poisson)
+    mean_score = {}
+    for (seg, _), rmse in mean.items():
+        mean_score.setdefault(seg, []).append(rmse)
+    published = training_jobs.train_segment_models(spark, sf_small).collect()
+    assert {r["cluster_id"] for r in published} == set(mean_score)
+    for r in published:
+        assert r["validation_rmse"] < sum(mean_score[r["cluster_id"]]) / 2
+        assert r["id"] and r["deployment_id"] and r["url"]
