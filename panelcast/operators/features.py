@@ -8,7 +8,11 @@ reaches further back in time. With ``w`` the series window ordered by date:
   which is the mean of the target from L+N-1 to L rows back.
 
 Every feature is a frame over the *same* window specification, so the whole
-grid costs one exchange, one sort and one ``Window`` operator.
+grid costs one exchange and one sort. Since ``rmean_L_N`` at row ``t`` is the
+N-row mean ending at row ``t - L``, only one mean per window length is
+aggregated (over rows ``t-N+1..t``) and the 16 features are its lags: the same
+values in the same order, at a quarter of the aggregation work of sixteen
+separate frames.
 """
 
 from __future__ import annotations
@@ -39,8 +43,55 @@ def rolling_mean_expr(lag: int, window: int, mode: str, spec: PanelSpec = SPEC)
     return F.when(F.count(target).over(frame) == F.lit(window), mean)
 
 
+def _base_mean_name(window: int) -> str:
+    return f"_mean_{window}"
+
+
+def _base_count_name(window: int) -> str:
+    return f"_count_{window}"
+
+
+def with_features(df: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC,
+                  lags: bool = True, means: bool = True) -> DataFrame:
+    """Append the feature columns to every row (existing ones of those names are replaced).
+
+    Two ``Window`` operators over one sort: the first aggregates one trailing
+    mean (and, for strict means, a count) per window length, the second takes
+    the lags of the target and of those means.
+    """
+    names = set(features.names)
+    own = [c for c in df.columns if c not in names]
+    w = series_window(spec)
+    target = F.col(spec.target)
+    staged = df.select(*own)
+    base = []
+    if means:
+        for n in features.windows:
+            frame = w.rowsBetween(-(n - 1), 0)
+            base.append(F.avg(target).over(frame).alias(_base_mean_name(n)))
+            if features.mode != PARTIAL:
+                base.append(F.count(target).over(frame).alias(_base_count_name(n)))
+        staged = staged.select(*own, *base)
+    cols = []
+    if lags:
+        cols += [F.lag(target, lag).over(w).cast("double").alias(lag_name(lag)) for lag in features.lags]
+    if means:
+        for n in features.windows:
+            for lag in features.lags:
+                mean = F.lag(_base_mean_name(n), lag).over(w)
+                if features.mode != PARTIAL:
+                    mean = F.when(F.lag(_base_count_name(n), lag).over(w) == F.lit(n), mean)
+                cols.append(mean.cast("double").alias(mean_name(lag, n)))
+    return staged.select(*own, *cols)
+
+
 def feature_columns(features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC,
                     only: set[str] | None = None) -> list[Column]:
+    """The features as single-frame window expressions (one frame per mean).
+
+    Equal in value to :func:`with_features`; kept for callers that need plain
+    column expressions inside one ``select``.
+    """
     cols = [lag_expr(lag, spec).cast("double").alias(lag_name(lag)) for lag in features.lags]
     cols += [
         rolling_mean_expr(lag, n, features.mode, spec).cast("double").alias(mean_name(lag, n))
@@ -58,24 +109,15 @@ def feature_grid(panel: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spe
     columns with feature names are dropped and recomputed, appended after the
     panel's own columns in the canonical order (lags, then means window-major).
     """
-    own = [c for c in panel.columns if c not in set(features.names)]
-    rows = panel.filter(F.col(spec.segment).isNotNull())
-    return rows.select(*[F.col(c) for c in own], *feature_columns(features, spec))
+    return with_features(panel.filter(F.col(spec.segment).isNotNull()), features, spec)
 
 
 def lag_features(panel: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC) -> DataFrame:
-    rows = panel.filter(F.col(spec.segment).isNotNull())
-    own = [c for c in rows.columns if c not in set(features.names)]
-    return rows.select(*own, *[lag_expr(lag, spec).cast("double").alias(lag_name(lag)) for lag in features.lags])
+    return with_features(panel.filter(F.col(spec.segment).isNotNull()), features, spec, means=False)
 
 
 def rolling_means(panel: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC) -> DataFrame:
-    rows = panel.filter(F.col(spec.segment).isNotNull())
-    own = [c for c in rows.columns if c not in set(features.names)]
-    return rows.select(*own, *[
-        rolling_mean_expr(lag, n, features.mode, spec).cast("double").alias(mean_name(lag, n))
-        for n in features.windows for lag in features.lags
-    ])
+    return with_features(panel.filter(F.col(spec.segment).isNotNull()), features, spec, lags=False)
 
 
 def lag_by_order(df: DataFrame, order_col: str, features: FeatureSpec = DEFAULT_FEATURES,

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.linear import dense_impute, dense_weights, linear_prediction
-from panelcast.operators.features import feature_columns
+from panelcast.operators.features import with_features
 from panelcast.operators.registry import join_small, model_columns, usable_registry, used_features
 from panelcast.sources import fs
 from panelcast.spec import (
@@ -223,8 +223,7 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
         lo = first_date + dt.timedelta(days=b * block)
         hi = min(last_date, lo + dt.timedelta(days=block - 1))
         in_block = (F.col(spec.date) >= F.lit(lo)) & (F.col(spec.date) <= F.lit(hi))
-        own = [c for c in columns if c not in set(features.names)]
-        featured = state.select(*own, *feature_columns(features, spec))
+        featured = with_features(state, features, spec)
         if hook is not None:
             featured = hook(featured)
         scored = join_small(featured, model_side, spec.segment, "inner")

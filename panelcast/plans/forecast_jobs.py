@@ -203,8 +203,7 @@ def non_negative_history(df: DataFrame) -> DataFrame:
     also applies to predictions fed back during the forecast.
     """
     clipped = df.withColumn("_qty_raw", F.col("Qty")).withColumn("Qty", F.greatest(F.col("Qty"), F.lit(0.0)))
-    own = [c for c in clipped.columns if c not in set(DEFAULT_FEATURES.names)]
-    rebuilt = clipped.select(*own, *feat.feature_columns(DEFAULT_FEATURES))
+    rebuilt = feat.with_features(clipped, DEFAULT_FEATURES)
     return rebuilt.withColumn("Qty", F.col("_qty_raw")).drop("_qty_raw")
 
 
