@@ -249,7 +249,7 @@ def prediction_writeback(spark: SparkSession, data_dir: str, day: dt.date = FIRS
 
 def recursive_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2018, 9, 3),
                        horizon: int = LONG_HORIZON) -> DataFrame:
-    """Recursive 28-day backtest over the last history days, with a naive lag-7 reference error."""
+    """Recursive 28-day backtest over the last history days, with the error of a naive lag-7 forecast beside it."""
     history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
     fcst = fc.recursive_forecast(history, registry(spark, data_dir), first, horizon)
     stored = feat.lag_features(history).select("SKU", "Date", "cluster_id", "Qty", "lag_7")
