@@ -154,3 +154,8 @@ def run_label(name: Column, segment: Column, ts: Column) -> Column:
     """Build the run label for a model trained at ``ts``."""
     return F.format_string("%s cluster: %s Time: %s", name, segment.cast("string"),
                            F.date_format(ts, "yy-MM-dd HH:mm:ss"))
+
+
+def load_saved_model(spark, url: str) -> DataFrame:
+    """Read the model saved where a registry row's ``url`` points (one row: intercept, features, weights, impute)."""
+    return spark.read.parquet(url).select("id", "model_type", "intercept", "features", "weights", "impute")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.linear import linear_prediction
-from panelcast.operators.registry import join_small
+from panelcast.operators.registry import join_small, run_label
 from panelcast.session import reliable_checkpoint
 from panelcast.spec import DEFAULT_FEATURES, FLAG_COLUMNS
 
@@ -471,8 +471,7 @@ def registry_rows(models: DataFrame, models_dir: str, name: str = "demand_foreca
         digest("deployment").alias("deployment_id"),
         F.concat(F.lit(f"{models_dir.rstrip('/')}/deployment_id="), digest("deployment")).alias("url"),
         segment_text.alias("cluster_id"), F.col("candidate").alias("model_type"),
-        F.format_string("%s cluster: %s Time: %s", F.lit(name), F.coalesce(segment_text, F.lit("all")),
-                        F.date_format(now, "yy-MM-dd HH:mm:ss")).alias("project_name"),
+        run_label(F.lit(name), F.coalesce(segment_text, F.lit("all")), now).alias("project_name"),
         F.col("intercept").cast("double"), "features", "weights", "impute",
         F.struct(F.array(*[F.lit(v) for v in DEFAULT_FEATURES.lags]).alias("lags"),
                  F.array(*[F.lit(v) for v in DEFAULT_FEATURES.windows]).alias("windows"),

@@ -115,3 +115,18 @@ def test_trained_models_beat_the_segment_mean(spark, sf_small):
     for r in published:
         assert r["validation_rmse"] < sum(mean_score[r["cluster_id"]]) / 2
         assert r["id"] and r["deployment_id"] and r["url"]
+
+
+def test_saved_models_load_from_their_url(spark, sf_small):
+    from panelcast.operators.registry import load_saved_model, run_labels
+    from panelcast.plans import training_jobs
+
+    published = training_jobs.model_registry_publish(spark, sf_small).collect()
+    assert published
+    for row in published:
+        saved = load_saved_model(spark, row["url"]).collect()
+        assert len(saved) == 1
+        assert saved[0]["intercept"] == row["intercept"] and list(saved[0]["weights"]) == list(row["weights"])
+        assert list(saved[0]["features"]) == list(row["features"])
+    again = {r["cluster_id"]: r["deployment_id"] for r in training_jobs.model_registry_publish(spark, sf_small).collect()}
+    assert again == {r["cluster_id"]: r["deployment_id"] for r in published}
