@@ -99,3 +99,12 @@ def test_non_integer_segment_routes_nothing(spark, panel):
     reg = registry(spark, [("legacy", 0.0, ["lag_3"], [1.0], [0.0]), ("0", 1.0, ["lag_3"], [1.0], [0.0])])
     out = recursive_forecast(panel, reg, first_date(80), 7)
     assert {r["cluster_id"] for r in out.collect()} == {0}
+
+
+def test_empty_registry_gives_empty_typed_forecast(spark, panel):
+    from panelcast.operators.forecast import FORECAST_SCHEMA
+
+    empty = registry(spark, [("0", 1.0, ["lag_3"], [1.0], [0.0])]).limit(0)
+    out = recursive_forecast(panel, empty, first_date(80), 7)
+    assert out.count() == 0
+    assert [f.name for f in out.schema.fields] == FORECAST_SCHEMA.fieldNames()
