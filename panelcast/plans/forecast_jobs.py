@@ -287,9 +287,10 @@ SERIES_SUMMARY = T.StructType([
 def summarise_series(rows: pd.DataFrame, model: dict) -> pd.DataFrame:
     """Example per-series function: history size and mean demand next to the segment's model."""
     hist = rows[rows["Date"] < FIRST_DATE]
+    mean = hist["Qty"].mean()
     return pd.DataFrame([{
         "cluster_id": model["cluster_id"], "SKU": rows["SKU"].iloc[0], "deployment_id": model["deployment_id"],
-        "n_rows": len(rows), "history_mean": float(hist["Qty"].mean()) if len(hist) else None,
+        "n_rows": len(rows), "history_mean": None if pd.isna(mean) else float(mean),
         "last_history_date": hist["Date"].max() if len(hist) else None,
     }])
 
