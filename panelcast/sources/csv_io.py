@@ -71,7 +71,11 @@ def _parse_lines(files: DataFrame) -> DataFrame:
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line_no", "_line"),
     )
     fields = F.from_csv(F.col("_line"), _FIELDS, _PARSE)
-    return positioned.withColumn("_f", fields)
+    # Field count from the raw line (commas inside quotes do not separate fields):
+    # the parser reports an empty last field as missing, which must not be confused
+    # with a line that has too few fields.
+    n_fields = F.size(F.split(F.regexp_replace(F.col("_line"), '"[^"]*"', "q"), ",", -1))
+    return positioned.withColumn("_f", fields).withColumn("_n_fields", n_fields)
 
 
 def _typed(lines: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def _typed(lines: DataFrame) -> DataFrame:
         .otherwise(qty_text.try_cast("double"))
     qty_ok = qty.isNotNull() | qty_text.isNull() | (qty_text == "") | (qty_text == "NaN")
     header_ok = (F.col("_pos_0") > 0) & (F.col("_pos_1") > 0) & (F.col("_pos_2") > 0)
-    shape_ok = F.col("_f").isNotNull() & F.col("_f.f3").isNull() & F.col("_f.f2").isNotNull()
+    shape_ok = F.col("_f").isNotNull() & (F.col("_n_fields") == 3)
     sku, date = field(0), field(1).try_cast("date")
     ok = header_ok & shape_ok & sku.isNotNull() & (sku != "") & date.isNotNull() & qty_ok
     return lines.select("file_id", "deployment_ref", "_line_no", "_line", sku.alias("SKU"),

@@ -50,14 +50,14 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
 def test_prediction_bodies(spark):
     # Made-up response bodies: BOM, CRLF, blank lines, quotes, both column orders, NaN, empty, a bad line.
     bodies = [
-        (1, "dep-a", dt.datetime(2020, 1, 1), '﻿SKU,Date,Qty_PREDICTION\r\n"0012345_7",2018-10-01,1.5\r\n\r\nB_1,2018-10-01,NaN\r\n'),
+        (1, "dep-a", dt.datetime(2020, 1, 1), '﻿SKU,Date,Qty_PREDICTION\r\n"0012345_7",2018-10-01,1.5\r\n\r\nB_1,2018-10-01,NaN\r\nE_5,2018-10-01,\r\n'),
         (2, None, dt.datetime(2020, 1, 1), 'Date,Qty_PREDICTION,SKU\n2018-10-02,,C_3\n2018-10-02,2.0\nnot-a-date,1.0,D_1\n'),
     ]
     files = spark.createDataFrame(bodies, PREDICTION_FILES_SCHEMA)
     rows, bad = parse_prediction_files(files)
     got = sorted((r["file_id"], r["SKU"], r["Date"].isoformat(), r["Qty_PREDICTION"]) for r in rows.collect())
     assert got == [(1, "0012345_7", "2018-10-01", 1.5), (1, "B_1", "2018-10-01", None),
-                   (2, "C_3", "2018-10-02", None)]
+                   (1, "E_5", "2018-10-01", None), (2, "C_3", "2018-10-02", None)]
     assert sorted(r["file_id"] for r in bad.collect()) == [2, 2]
 
 
