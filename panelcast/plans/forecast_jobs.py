@@ -202,7 +202,9 @@ def non_negative_history(df: DataFrame) -> DataFrame:
     It recomputes the target-derived features from the clipped target, so it
     also applies to predictions fed back during the forecast.
     """
-    clipped = df.withColumn("_qty_raw", F.col("Qty")).withColumn("Qty", F.greatest(F.col("Qty"), F.lit(0.0)))
+    # Only negative values are clipped; a missing target stays missing.
+    clipped = df.withColumn("_qty_raw", F.col("Qty")).withColumn(
+        "Qty", F.when(F.col("Qty") < 0, F.lit(0.0)).otherwise(F.col("Qty")))
     rebuilt = feat.with_features(clipped, DEFAULT_FEATURES)
     return rebuilt.withColumn("Qty", F.col("_qty_raw")).drop("_qty_raw")
 
