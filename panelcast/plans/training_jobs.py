@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecast as fc
 from panelcast.operators import training as tr
 from panelcast.operators.registry import segment_as_int
-from panelcast.plans.common import FIRST_DATE, SHORT_HORIZON, modelling_rows, output_folder, panel, registry, settings
+from panelcast.plans.common import FIRST_DATE, SHORT_HORIZON, modelling_rows, output_folder, panel, settings
 from panelcast.sources.formats import publish_version, read_version
 from panelcast.sources.settings import settings_dict, setting_int
 from panelcast.sources.tables import read_table

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from panelcast.operators.panel import clean_panel, quarantine

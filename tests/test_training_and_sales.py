@@ -118,7 +118,7 @@ def test_trained_models_beat_the_segment_mean(spark, sf_small):
 
 
 def test_saved_models_load_from_their_url(spark, sf_small):
-    from panelcast.operators.registry import load_saved_model, run_labels
+    from panelcast.operators.registry import load_saved_model
     from panelcast.plans import training_jobs
 
     published = training_jobs.model_registry_publish(spark, sf_small).collect()
