@@ -153,6 +153,8 @@ def empty_forecast(spark: SparkSession) -> DataFrame:
 # --- block loop -------------------------------------------------------------------------------
 
 FeatureHook = Callable[[DataFrame], DataFrame]
+# Scores rows that carry their features: returns them with a PREDICTION column added.
+Scorer = Callable[[DataFrame], DataFrame]
 
 
 def _state_path(state_dir: str, block: int, attempt: str) -> str:
@@ -176,7 +178,8 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
                                 first_date: dt.date, horizon: int, state_dir: str,
                                 features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC,
                                 hook: FeatureHook | None = None, hook_lookback: int | None = None,
-                                block_days: int | None = None, stop_after_block: int | None = None) -> DataFrame:
+                                block_days: int | None = None, stop_after_block: int | None = None,
+                                scorer: Scorer | None = None) -> DataFrame:
     """Forecast block by block, persisting the state table after each finished block.
 
     ``state_dir`` (on a shared file system) holds one Parquet state per
@@ -192,6 +195,12 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
     which gives the same result as day by day since no row of a block can see
     another row of the same block.
 
+    ``scorer`` replaces the registry's linear models with any model: it gets
+    the block's rows with their features and returns them with a
+    ``PREDICTION`` column (for example a ``mapInPandas`` batch predictor or an
+    MLlib model's ``transform``). The registry still decides which segments
+    are forecast.
+
     ``stop_after_block`` ends the run early (after persisting that block) and
     returns ``None``; it exists to exercise resuming.
     """
@@ -226,9 +235,17 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
         featured = with_features(state, features, spec)
         if hook is not None:
             featured = hook(featured)
-        scored = join_small(featured, model_side, spec.segment, "inner")
-        new_target = F.when(in_block, linear_prediction(names)).otherwise(F.col(spec.target))
-        nxt = scored.select(*[new_target.cast("double").alias(c) if c == spec.target else F.col(c) for c in columns])
+        if scorer is None:
+            scored = join_small(featured, model_side, spec.segment, "inner")
+            new_target = F.when(in_block, linear_prediction(names)).otherwise(F.col(spec.target))
+            nxt = scored.select(*[new_target.cast("double").alias(c) if c == spec.target else F.col(c)
+                                  for c in columns])
+        else:
+            # Rows outside the block pass through; the block's rows take the scorer's prediction.
+            scored = scorer(featured.filter(in_block))
+            predicted = scored.select(*[F.col("PREDICTION").cast("double").alias(c) if c == spec.target
+                                        else F.col(c) for c in columns])
+            nxt = state.filter(~in_block).select(*columns).unionByName(predicted)
         path = _state_path(state_dir, b, attempt)
         nxt.write.mode("errorifexists").parquet(path)
         state = spark.read.parquet(path)

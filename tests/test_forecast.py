@@ -108,3 +108,23 @@ def test_empty_registry_gives_empty_typed_forecast(spark, panel):
     out = recursive_forecast(panel, empty, first_date(80), 7)
     assert out.count() == 0
     assert [f.name for f in out.schema.fields] == FORECAST_SCHEMA.fieldNames()
+
+
+def test_block_loop_with_a_batch_scorer_equals_fold(spark, tmp_path):
+    from panelcast.operators.registry import usable_registry
+    from panelcast.operators.scoring import linear_batch_predictor, score_with_callable
+
+    series = {("A", 0): history(70, 3) + [None] * 7, ("B", 1): history(40, 4) + [None] * 7}
+    panel = panel_rows(spark, series, on_ad=lambda sku, i: int(i % 5 == 0))
+    reg = registry(spark, MODELS)
+    start = DAY0 + dt.timedelta(days=70)
+    predict = linear_batch_predictor(usable_registry(reg).toPandas())
+
+    def scorer(rows):
+        scored = score_with_callable(rows, predict, ["SKU", "Date"], prediction="PREDICTION")
+        return rows.join(scored, ["SKU", "Date"])
+
+    fold = values(recursive_forecast(panel, reg, start, 7))
+    loop = values(recursive_forecast_stepwise(spark, panel, reg, start, 7, str(tmp_path / "s"), scorer=scorer))
+    assert fold.keys() == loop.keys()
+    assert max(abs(fold[k] - loop[k]) for k in fold) < 1e-9
