@@ -96,7 +96,7 @@ def test_stream_equals_batch_on_timely_lines(spark, tmp_path):
     expected = sales.daily_sales(lines.filter(pos_stream.timely())).select("SKU", "Date", "qty", "n_lines")
     as_set = lambda df: sorted(map(tuple, df.select("SKU", "Date", "qty", "n_lines").collect()))
     assert as_set(out) == as_set(expected) == as_set(again)
-    late = spark.read.parquet(str(tmp_path / "out" / "late"))
+    late = pos_stream.read_log(spark, str(tmp_path / "out" / "late"))
     assert sorted(r["line_id"] for r in late.collect()) == [2]
 
 
