@@ -33,14 +33,17 @@ def panel(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> D
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model registry as read, one row per registered model."""
     return read_registry(spark, data_dir)
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precomputed training rows, NaN read as null."""
     return read_modelling_rows(spark, data_dir)
 
 
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run settings table (key, value, seq, set_at)."""
     return read_table(spark, data_dir, "run_settings")
 
 

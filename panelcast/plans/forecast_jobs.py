@@ -33,23 +33,28 @@ STRICT_FEATURES = DEFAULT_FEATURES.with_mode(STRICT)
 # --- registry ---------------------------------------------------------------------------------
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows that break a rule (segment text, duplicates, aligned lists, known features)."""
     return rg.registry_issues(registry(spark, data_dir))
 
 
 def first_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry row with the smallest integer segment, as the one-segment jobs use."""
     return rg.first_deployment(registry(spark, data_dir))
 
 
 def model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct panel segment, its registered model's ids, kind, coefficients and feature mode."""
     return rg.model_lookup(read_table(spark, data_dir, "demand_panel"), registry(spark, data_dir))
 
 
 def model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean panel row with the ids of its segment's model; rows without a model drop out."""
     routed = rg.route_models(panel(spark, data_dir), registry(spark, data_dir))
     return routed.select("SKU", "Date", "cluster_id", "id", "deployment_id")
 
 
 def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registry run label split into name, segment text, integer segment and run time."""
     return rg.run_labels(registry(spark, data_dir))
 
 
@@ -63,10 +68,12 @@ def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring ----------------------------------------------------------------------------------
 
 def score_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean panel row with its partial features and its segment model's PREDICTION."""
     return sc.score_panel(panel(spark, data_dir), registry(spark, data_dir))
 
 
 def score_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch scores of the clean panel: Date, SKU, Item and Qty_PREDICTION only."""
     featured = feat.feature_grid(panel(spark, data_dir))
     return sc.score_passthrough(featured, registry(spark, data_dir), ["Date", "SKU", "Item"])
 
@@ -108,6 +115,7 @@ def score_first_segment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- forecasts --------------------------------------------------------------------------------
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day recursive forecast with partial means: SKU, Date, segment and predicted Qty."""
     rows = panel(spark, data_dir, until=_last(FIRST_DATE, SHORT_HORIZON))
     out = fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON)
     return out.select("SKU", "Date", "cluster_id", "Qty_predicted")
@@ -124,6 +132,7 @@ def forecast_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-eight-day forecast with strict means, unordered (the shared core of the 28-day jobs)."""
     rows = panel(spark, data_dir, until=_last(FIRST_DATE, LONG_HORIZON))
     return fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, LONG_HORIZON, STRICT_FEATURES)
 
@@ -218,20 +227,24 @@ def forecast_custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the 28-day forecast against actuals per segment: rows, MAE, RMSE, bias."""
     return error_summary(forecast_28d(spark, data_dir), ["cluster_id"])
 
 
 def forecast_error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the 28-day forecast by days ahead, showing how recursion degrades accuracy."""
     fcst = forecast_28d(spark, data_dir).withColumn("lead", lead_day(F.col("Date"), FIRST_DATE))
     return error_summary(fcst, ["lead"], bias=False)
 
 
 def service_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring service's predictions parsed from their CSV bodies, latest file per SKU and date."""
     rows, _ = parse_prediction_files(read_table(spark, data_dir, "prediction_files"))
     return latest_predictions(rows)
 
 
 def forecast_vs_service_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28-day forecast beside the service's latest prediction for each row, with their difference."""
     fcst = forecast_28d(spark, data_dir)
     svc = service_predictions(spark, data_dir).select("SKU", "Date", F.col("Qty_PREDICTION").alias("service_prediction"))
     joined = fcst.join(svc, ["SKU", "Date"], "left")
@@ -298,6 +311,7 @@ def summarise_series(rows: pd.DataFrame, model: dict) -> pd.DataFrame:
 
 
 def per_segment_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A per-series function (history size and mean) applied across every modelled segment."""
     return apply_per_series(panel(spark, data_dir), registry(spark, data_dir), summarise_series, SERIES_SUMMARY)
 
 

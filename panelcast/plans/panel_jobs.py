@@ -54,14 +54,17 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_filter(spark: SparkSession, data_dir: str, segment: int = 0) -> DataFrame:
+    """Stored panel rows of one segment (default 0); null segments match none."""
     return pn.segment_filter(read_table(spark, data_dir, "demand_panel"), segment)
 
 
 def horizon_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored panel rows on the 28 forecast dates, stray later rows excluded."""
     return pn.horizon_filter(read_table(spark, data_dir, "demand_panel"), FIRST_DATE, LONG_HORIZON)
 
 
 def history_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored panel rows from 59 days before to 28 days after the cutoff (opt-in trim)."""
     return pn.history_window(read_table(spark, data_dir, "demand_panel"), FIRST_DATE, 59, 28)
 
 
@@ -71,22 +74,27 @@ def forecast_day_slice(spark: SparkSession, data_dir: str, day: dt.date = SLICE_
 
 
 def feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 lag and partial rolling-mean features on every clean panel row with a segment."""
     return feat.feature_grid(panel(spark, data_dir))
 
 
 def feature_grid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature grid with strict rolling means."""
     return feat.feature_grid(panel(spark, data_dir), DEFAULT_FEATURES.with_mode(STRICT))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-ordered lags of the target at 3, 7, 14 and 28 rows per series."""
     return feat.lag_features(panel(spark, data_dir))
 
 
 def rolling_mean_partial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial rolling means of each lag (nulls skipped) per series."""
     return feat.rolling_means(panel(spark, data_dir))
 
 
 def rolling_mean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict rolling means of each lag (null unless the window is complete) per series."""
     return feat.rolling_means(panel(spark, data_dir), DEFAULT_FEATURES.with_mode(STRICT))
 
 
@@ -103,14 +111,17 @@ def lag_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU: history span, rows present and days missing, since lags count rows."""
     return pn.gap_report(panel(spark, data_dir), FIRST_DATE)
 
 
 def segment_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs whose segment changes over time, with how often and when first."""
     return pn.segment_changes(panel(spark, data_dir))
 
 
 def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null segments of the modelling rows."""
     rows = read_table(spark, data_dir, "modelling_rows").select("cluster_id")
     return rows.filter(F.col("cluster_id").isNotNull()).distinct()
 

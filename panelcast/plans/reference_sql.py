@@ -10,5 +10,6 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL of every job that has one, keyed by job name."""
     folder = resources.files("panelcast.plans") / "sql"
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

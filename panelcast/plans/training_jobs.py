@@ -30,10 +30,12 @@ def _as_segment(df: DataFrame) -> DataFrame:
 
 
 def backtest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's fold and role under two date-ordered backtests per segment."""
     return tr.backtest_splits(_folded(spark, data_dir))
 
 
 def segment_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment-mean candidate per segment and fold, with validation errors."""
     fitted = _fitted(spark, data_dir)
     board = fitted.leaderboard().filter(F.col("candidate") == "mean").select(GROUP, FOLD, "rmse", "mae")
     out = fitted.stats.select(GROUP, FOLD, "mean_qty").join(board, [GROUP, FOLD], "left")
@@ -41,11 +43,13 @@ def segment_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_lag7_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors of predicting lag_7 (the training mean where it is null)."""
     board = _fitted(spark, data_dir).leaderboard()
     return _as_segment(board.filter(F.col("candidate") == "naive7").select(GROUP, FOLD, "rmse", "mae"))
 
 
 def one_feature_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of Qty on lag_7 per segment and fold, with validation errors."""
     fitted = _fitted(spark, data_dir)
     board = fitted.leaderboard().filter(F.col("candidate") == "ols1").select(GROUP, FOLD, "rmse", "mae")
     out = fitted.ols1().select(GROUP, FOLD, "intercept", "slope").join(board, [GROUP, FOLD], "left")
@@ -53,15 +57,18 @@ def one_feature_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge coefficients and imputation values per segment, fold and feature."""
     return _as_segment(tr.ridge_table(_fitted(spark, data_dir).ridge))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and rows validated for every linear candidate, segment and backtest fold."""
     board = _fitted(spark, data_dir).leaderboard()
     return _as_segment(board.select(GROUP, "candidate", FOLD, "rmse", "mae", F.col("n_rows").cast("bigint")))
 
 
 def recommended_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the candidate with the lowest mean fold RMSE (ties by name)."""
     return _as_segment(tr.recommend(_fitted(spark, data_dir).leaderboard()))
 
 
@@ -134,6 +141,7 @@ def planted_signal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poisson_glm_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of Poisson regression with log link per segment and fold."""
     fitted = _fitted(spark, data_dir)
     folds = fitted.folded.filter(F.col(FOLD) >= 0)
     coefs = tr.poisson_fit(folds, fitted.stats)
@@ -144,6 +152,7 @@ def poisson_glm_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gbt_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of gradient-boosted trees per segment and fold."""
     fitted = _fitted(spark, data_dir)
     return _as_segment(tr.gbt_fold_rmse(spark, fitted.folded, fitted.stats))
 
