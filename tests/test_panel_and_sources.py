@@ -77,3 +77,25 @@ def test_registry_issues(spark):
     found = sorted((r["cluster_id"], r["reason"]) for r in registry_issues(reg).collect())
     assert found == [("0", "duplicate_segment"), ("0", "duplicate_segment"), ("2", "bad_feature"),
                      ("2", "misaligned"), ("x1", "bad_segment")]
+
+
+def test_approximate_sketches_meet_their_bounds(spark, sf_small):
+    from panelcast.plans import panel_jobs
+    from panelcast.plans.common import FIRST_DATE, panel
+
+    exact = {r["cluster_id"]: r["n"] for r in read_table(spark, sf_small, "demand_panel")
+             .filter(F.col("cluster_id").isNotNull()).groupBy("cluster_id")
+             .agg(F.count_distinct("SKU").alias("n")).collect()}
+    approx = {r["cluster_id"]: r["n_series"] for r in panel_jobs.approx_series_per_segment(spark, sf_small).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+    hist = panel(spark, sf_small).filter((F.col("Date") < F.lit(FIRST_DATE)) & F.col("Qty").isNotNull()
+                                         & F.col("cluster_id").isNotNull()).select("cluster_id", "Qty").toPandas()
+    for r in panel_jobs.approx_demand_quantiles(spark, sf_small).collect():
+        values = hist.loc[hist["cluster_id"] == r["cluster_id"], "Qty"].sort_values().to_numpy()
+        n = len(values)
+        for q, name in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
+            lo, hi = (values < r[name]).sum(), (values <= r[name]).sum()
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["cluster_id"], name)
