@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.linear import linear_prediction
 from panelcast.operators.registry import join_small, run_label
-from panelcast.session import reliable_checkpoint
+from panelcast.session import job_folder, reliable_checkpoint
 from panelcast.spec import DEFAULT_FEATURES, FLAG_COLUMNS
 
 GROUP = "_g"
@@ -382,8 +382,11 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
     """Validation RMSE of MLlib gradient-boosted trees, one distributed fit per group and fold.
 
     The categorical columns are indexed per fit (unseen values get their own
-    index); null numeric features take the fold's training means. Fits are
-    submitted from a small thread pool so several run at once on the cluster.
+    index); null numeric features take the fold's training means. The
+    prepared rows are written once to the shared checkpoint folder as a table
+    partitioned by group and fold, so each fit reads only its own partition
+    (partition pruning) and the input survives the loss of an executor. Fits
+    are submitted from a small thread pool so several run at once.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -392,10 +395,13 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
     from pyspark.ml.regression import GBTRegressor
 
     rows = join_small(folded.filter(F.col(FOLD) >= 0), stats, [GROUP, FOLD])
-    filled = rows.select(
+    prepared = rows.select(
         GROUP, FOLD, ROLE, "Qty", *[F.col(c).cast("string").alias(c) for c in GBT_CATEGORIES],
         *[F.coalesce(F.col(c).cast("double"), F.col(f"m_{c}")).alias(c) for c in NUMERIC_FEATURES],
-    ).persist()
+    )
+    table = job_folder(spark, "gbt_rows")
+    prepared.write.partitionBy(GROUP, FOLD).parquet(table)
+    filled = spark.read.parquet(table)
     keys = [(r[GROUP], r[FOLD]) for r in filled.select(GROUP, FOLD).distinct().collect()]
 
     def fit_one(key):
@@ -415,7 +421,6 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(fit_one, keys))
-    filled.unpersist()
     schema = T.StructType([T.StructField(GROUP, T.IntegerType()), T.StructField(FOLD, T.IntegerType()),
                            T.StructField("rmse", T.DoubleType())])
     return spark.createDataFrame(results, schema)

@@ -107,6 +107,9 @@ def test_trained_models_beat_the_segment_mean(spark, sf_small):
             for r in training_jobs.segment_mean_baseline(spark, sf_small).collect() if r["fold"] >= 0}
     poisson = training_jobs.poisson_glm_per_segment(spark, sf_small).collect()
     assert poisson and all(r["rmse"] < mean[(r["cluster_id"], r["fold"])] for r in poisson)
+    trees = training_jobs.gbt_per_segment(spark, sf_small).collect()
+    assert {(r["cluster_id"], r["fold"]) for r in trees} == set(mean)
+    assert all(r["rmse"] < mean[(r["cluster_id"], r["fold"])] for r in trees)
     mean_score = {}
     for (seg, _), rmse in mean.items():
         mean_score.setdefault(seg, []).append(rmse)
