@@ -6,12 +6,13 @@ intermediate tables put them under the folder in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import decontamination, sharding, url_filter, warc
+from panelcast.llm import byte_bpe, decontamination, sharding, toxicity, url_filter, warc
 from panelcast.session import checkpoint_dir, job_folder
 
 SHARDS = 40
@@ -60,3 +61,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in documents, substituted words tolerated."""
     return decontamination.find_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; one fifth of the labels is held out for measuring."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").filter(~_held_out(5, 0)))
+    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"),
+                         toxicity.toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def tokenizer_ranks() -> bytes:
+    """The rank file of the multilingual byte-level vocabulary in the folder TOKENIZER_DIR names."""
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    ranks = tokenizer_ranks()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_texts(docs, ranks)
+    decoded = encoded.withColumn("decoded", byte_bpe.decode_column("token_ids", ranks))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
