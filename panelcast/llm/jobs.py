@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, decontamination, sharding, toxicity, url_filter, warc
+from panelcast.llm import byte_bpe, decontamination, pii, sharding, toxicity, url_filter, warc
 from panelcast.session import checkpoint_dir, job_folder
 
 SHARDS = 40
@@ -91,3 +91,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document by format and by context, with code-point offsets."""
+    scanned = pii.scan(_table(spark, data_dir, "documents").select("doc_id", "text")).checkpoint()
+    found = pii.add_contextual(scanned, pii.trusted_patterns(scanned))
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+                        F.sha2(pii.joined(pii.base_labelled()), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))

@@ -127,17 +127,17 @@ def learn_insults(labelled: DataFrame) -> tuple[str, ...]:
     words = F.split(F.lower("text"), breaks)
     places = (
         labelled.select("toxic", words.alias("words")).filter(F.size("words") > 1)
-        .select("toxic", F.explode(F.array_distinct(F.zip_with(
-            F.expr("slice(words, 2, size(words) - 1)"), F.expr("slice(words, 1, size(words) - 1)"),
-            lambda word, front: F.struct(word.alias("word"), front.alias("front"))))).alias("at"))
+        .select("toxic", F.explode(F.arrays_zip(
+            F.expr("slice(words, 2, size(words) - 1)").alias("word"),
+            F.expr("slice(words, 1, size(words) - 1)").alias("front"))).alias("at"))
         .groupBy("at.word", "at.front").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint()
     )
     totals = places.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     if not totals.toxic or not totals.clean:
         return INSULTS
     odds = F.log((F.col("toxic") + 0.5) / totals.toxic) - F.log((F.col("clean") + 0.5) / totals.clean)
-    found = (places.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .filter((F.col("toxic") >= MIN_PLACES) & (odds >= MIN_LOG_ODDS) & F.col("word").rlike(r"^\p{L}{3,}$"))
+    found = (places.filter((F.col("toxic") >= MIN_PLACES) & (odds >= MIN_LOG_ODDS) & F.col("word").rlike(r"^\p{L}{3,}$"))
              .select("word").collect())
     return tuple(sorted({*INSULTS, *(r.word for r in found)}))
 
