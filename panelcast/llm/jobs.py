@@ -12,7 +12,17 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import byte_bpe, decontamination, pii, sharding, toxicity, url_filter, warc
+from panelcast.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    pii,
+    projection_forest,
+    sharding,
+    toxicity,
+    url_filter,
+    warc,
+)
 from panelcast.session import checkpoint_dir, job_folder
 
 SHARDS = 40
@@ -99,3 +109,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.add_contextual(scanned, pii.trusted_patterns(scanned))
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
                         F.sha2(pii.joined(pii.base_labelled()), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
+
+
+def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings with a cosine of at least 0.9."""
+    return projection_forest.near_duplicates(_table(spark, data_dir, "embeddings"))
