@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import (
     byte_bpe,
+    context_mixing,
     decontamination,
     jaccard_join,
     pii,
@@ -119,3 +120,10 @@ def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings with a cosine of at least 0.9."""
     return projection_forest.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by mixed bit predictors; one seventh of the documents is held out."""
+    scored = context_mixing.score_texts(_table(spark, data_dir, "documents"), ~_held_out(7, 2))
+    return scored.withColumn("held_out", ~F.col("learns")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -164,6 +164,18 @@ def mask(text: Column | str, spans: Column | str) -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
+def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with personal data masked in column ``text``; rows and other columns stay as they are.
+
+    Texts without personal data, null and empty ones are unchanged.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
+    patterns = trusted_patterns(scan(rows.select("text")).checkpoint())
+    found = add_contextual(scan(rows), patterns)
+    return found.select(*[mask(F.col(f"row.`{c}`"), "spans").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
+                          for c in docs.columns])
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of every span, comma-joined."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

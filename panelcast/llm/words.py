@@ -91,6 +91,15 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from ``start`` up to ``end``, for many spans at once, from prefix sums."""
+    n = len(data)
+    _grow_powers(n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers[0][:n], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers[1][start])
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Words of one slice of texts (see :func:`slices`)."""
     data, offsets = bytes_of(texts)
@@ -110,10 +119,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     after[:-1] = inside[1:]
     start = np.flatnonzero(inside & ~(before & ~edge[:-1]))
     end = np.flatnonzero(inside & ~(after & ~edge[1:])) + 1
-    _grow_powers(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[0][:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers[1][start])
+    hashes = hash_spans(data, start, end)
     counts = np.diff(np.searchsorted(start, offsets))
     return Words(data, start, end, hashes, counts)
 
