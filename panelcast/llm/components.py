@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.storage import stored
+
 
 def roots(pairs) -> dict[int, int]:
     """Smallest node reachable from every node of ``pairs``, by union-find."""
@@ -42,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself in turn until nothing changes, which takes a number of rounds
     that grows with the logarithm of the longest chain.
     """
-    edges = edges.select("a", "b").mapInArrow(_contract, "a long, b long").distinct().checkpoint()
+    edges = stored(edges.select("a", "b").mapInArrow(_contract, "a long, b long").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -52,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        edges = smaller.select("e.*").filter("a != b").distinct().checkpoint()
+        edges = stored(smaller.select("e.*").filter("a != b").distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
+from panelcast.llm.storage import stored
 from panelcast.llm.words import mix, shingles, slices, split_words
 
 # Most common shingles that the order of elements knows of. It sets the length
@@ -135,32 +136,34 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     repeated equal rows are returned as often as they come.
     """
     docs = docs.select("doc_id", "text")
-    sets = describe_sets(docs, size, percent).checkpoint()
+    sets = stored(describe_sets(docs, size, percent))
     key = ["digest_1", "digest_2", "n"]
-    classes = (sets.filter("n > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min(F.struct("doc_id", "prefix")).alias("least")).select(*key, "least.*").checkpoint())
+    classes = (stored(sets.filter("n > 0 and doc_id is not null").groupBy(*key)
+               .agg(F.min(F.struct("doc_id", "prefix")).alias("least")).select(*key, "least.*")))
     members = classes.select("doc_id", "n", F.xxhash64("prefix").alias("prefix_hash"))
     groups = classes.groupBy(F.xxhash64("prefix").alias("prefix_hash"), "n").agg(
         F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
     listed = groups.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
     lists = Window.partitionBy("shingle").orderBy("n", "group")
-    shared = (listed.withColumns({"before": F.lag(F.struct("group", "n", "at")).over(lists),
+    shared = (stored(listed.withColumns({"before": F.lag(F.struct("group", "n", "at")).over(lists),
                                   "after": F.lead("group").over(lists)})
-              .filter("before is not null or after is not null").drop("after").checkpoint())
+              .filter("before is not null or after is not null").drop("after")))
 
-    members = members.join(groups.drop("prefix"), ["prefix_hash", "n"]).select("doc_id", "group").checkpoint()
+    members = stored(members.join(groups.drop("prefix"), ["prefix_hash", "n"]).select("doc_id", "group"))
     own = Window.partitionBy("group").orderBy("doc_id")
     in_groups = members.select(F.lag("doc_id").over(own).alias("a"), F.col("doc_id").alias("b")).filter("a is not null")
     in_lists = (shared.filter("before is not null").withColumn("own", F.struct("group", "n", "at"))
-                .filter(_may_reach("before", "own", percent)).select(F.col("before.group").alias("a"), F.col("group").alias("b")))
+                .filter(_may_reach("before", "own", percent)).groupBy("group", F.col("before.group").alias("near"))
+                .count().groupBy(F.col("group").alias("b"))  # the neighbour that most shingles agree on
+                .agg(F.max(F.struct("count", "near")).getField("near").alias("a")).select("a", "b"))
     wanted = shared.select("group").distinct().join(members, "group").select("doc_id").unionByName(
         in_groups.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct()
-    texts = docs.join(wanted, "doc_id").checkpoint()
-    links = verify(in_groups.unionByName(in_lists).distinct(), texts, size, percent).checkpoint()
+    texts = stored(docs.join(wanted, "doc_id"))
+    links = stored(verify(in_groups.unionByName(in_lists).distinct(), texts, size, percent))
 
     # Compare what these links left apart: parts of groups in different components.
-    parts = members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "group", F.coalesce("component", "doc_id").alias("part")).checkpoint()
+    parts = stored(members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "group", F.coalesce("component", "doc_id").alias("part")))
     entries = shared.select("shingle", "group", "n", "at").join(parts.select("group", "part").distinct(), "group")
     mixed = entries.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     entries = entries.join(mixed.select("shingle"), "shingle")

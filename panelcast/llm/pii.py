@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.storage import stored
+
 # A match starts at the beginning of a run of its characters or where the last match ended.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -94,9 +96,9 @@ def trusted_patterns(scanned: DataFrame) -> dict[str, list[str]]:
     seeds = reduce(DataFrame.unionByName, [
         scanned.select(F.lit(kind).alias("kind"), F.explode(kind).alias("m")) for kind in KINDS])
     tokens = scanned.select(F.lit("").alias("kind"), F.explode("token").alias("m"))
-    edges = (
+    edges = (stored(
         seeds.unionByName(tokens).select("kind", "m.value", "m.context").filter("context != ''")
-        .groupBy("context", "value").agg(F.max("kind").alias("kind")).checkpoint()
+        .groupBy("context", "value").agg(F.max("kind").alias("kind")))
     )
     if edges.isEmpty():
         return {kind: [] for kind in KINDS}
@@ -111,8 +113,8 @@ def trusted_patterns(scanned: DataFrame) -> dict[str, list[str]]:
         scored = graph.join(patterns, ["of", "context"])
         values = scored.groupBy("of", "value").agg(
             F.max(known).alias("seed"), (1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999)))))).alias("reached"))
-        trust = graph.join(values.select("of", "value", F.greatest("seed", F.when(
-            F.col("reached") >= TRUST, F.col("reached")).otherwise(0.0)).alias("known")), ["of", "value"]).checkpoint()
+        trust = stored(graph.join(values.select("of", "value", F.greatest("seed", F.when(
+            F.col("reached") >= TRUST, F.col("reached")).otherwise(0.0)).alias("known")), ["of", "value"]))
     totals = {r.kind: r.n for r in edges.groupBy("kind").agg(F.count("*").alias("n")).collect()}
     least = F.lit(float("inf"))
     for kind in KINDS:
@@ -170,7 +172,7 @@ def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts without personal data, null and empty ones are unchanged.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
-    patterns = trusted_patterns(scan(rows.select("text")).checkpoint())
+    patterns = trusted_patterns(stored(scan(rows.select("text"))))
     found = add_contextual(scan(rows), patterns)
     return found.select(*[mask(F.col(f"row.`{c}`"), "spans").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
                           for c in docs.columns])

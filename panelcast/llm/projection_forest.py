@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from panelcast.llm.components import connected_components, roots
+from panelcast.llm.storage import stored
 
 SAMPLE = 20_000  # vectors that the splits are fitted on; all vectors are indexed and compared
 TREES = 6
@@ -123,9 +124,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, trees: int = TR
     keys = ["key_1", "key_2"]
     rows = vectors.select("vec_id", F.when(usable, value).alias("embedding"))
     rows = rows.withColumns({k: F.xxhash64(F.lit(k), "embedding") for k in keys})
-    classes = (rows.filter("embedding is not null").groupBy(*keys)
-               .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-               .checkpoint())
+    classes = (stored(rows.filter("embedding is not null").groupBy(*keys)
+               .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))))
     widths = [r.width for r in classes.select(F.size("embedding").alias("width")).distinct().collect()]
     found = None
     for width in widths:
@@ -135,7 +135,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, trees: int = TR
     if found is None:
         return members.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    found = found.checkpoint()
+    found = stored(found)
     counts = found.groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.filter("a != b")).withColumnRenamed("node", "class_id")
     named = (classes.select(*keys, F.col("vec_id").alias("class_id"), "copies")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from panelcast.llm.storage import stored
 from panelcast.llm.words import PUNCTUATION, slices, split_words
 
 # Starting lexicon, in lower case; insults are extended by what labels teach.
@@ -125,13 +126,13 @@ def learn_insults(labelled: DataFrame) -> tuple[str, ...]:
     """
     breaks = "[" + "".join(f"\\x{b:02x}" for b in PUNCTUATION) + "]+"
     words = F.split(F.lower("text"), breaks)
-    places = (
+    places = (stored(
         labelled.select("toxic", words.alias("words")).filter(F.size("words") > 1)
         .select("toxic", F.explode(F.arrays_zip(
             F.expr("slice(words, 2, size(words) - 1)").alias("word"),
             F.expr("slice(words, 1, size(words) - 1)").alias("front"))).alias("at"))
         .groupBy("at.word", "at.front").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint()
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     )
     totals = places.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     if not totals.toxic or not totals.clean:
@@ -165,8 +166,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """
     chosen = (labels.filter("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(rows))
-    labelled = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .select(F.coalesce("text", F.lit("")).alias("text"), "toxic").distinct().checkpoint())
+    labelled = (stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                .select(F.coalesce("text", F.lit("")).alias("text"), "toxic").distinct()))
     insults = learn_insults(labelled)
     sample = labelled.select("toxic", pattern_counts("text", insults).alias("counts")).toPandas()
     if sample.empty:
