@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.calendar import utc_day
+
 DAILY_COLUMNS = ("SKU", "Date", "qty", "n_lines", "revenue")
 
 
@@ -16,7 +18,7 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     Copies are whole-row repeats, so one aggregation keyed by the sale day and
     line collapses them map-side before any shuffle.
     """
-    day = F.to_date("sold_at")
+    day = utc_day("sold_at")
     return lines.groupBy("SKU", day.alias("Date"), "line_id").agg(
         F.first("qty").alias("qty"), F.first("unit_price").alias("unit_price"), F.first("Store").alias("Store"),
         F.first("arrived_at").alias("arrived_at"), F.first("sold_at").alias("sold_at"))
