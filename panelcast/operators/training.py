@@ -411,8 +411,10 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
         indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in GBT_CATEGORIES]
         assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in GBT_CATEGORIES] + NUMERIC_FEATURES,
                                     outputCol="_features", handleInvalid="keep")
+        # A tree needs a bin for every category, and one for those not seen in training.
+        values = max(train.agg(*[F.count_distinct(c) for c in GBT_CATEGORIES]).first())
         gbt = GBTRegressor(featuresCol="_features", labelCol="Qty", maxIter=max_iter, maxDepth=max_depth,
-                           seed=7, maxBins=64)
+                           seed=7, maxBins=max(64, values + 1))
         model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
         scored = model.transform(valid)
         err = F.col("prediction") - F.col("Qty")
