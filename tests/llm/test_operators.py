@@ -102,3 +102,15 @@ def test_text_probabilities(spark, learns):
     rows = context_mixing.score_texts(docs, F.expr(learns)).toPandas()
     assert len(rows) == len(texts) and (rows["score"] < 0).all() and (rows["score"] > -1e6).all()
     assert rows.groupby("doc_id")["n_tokens"].first().tolist() == [len((t or "").split()) + 1 for t in texts]
+
+
+def test_joined_words_score_like_those_in_memory(spark, monkeypatch):
+    texts = ["one two two three", "two three four", "five", "one one one six", None, "", "x" * 5000] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learns = F.col("doc_id") % 4 != 0
+    in_memory = context_mixing.score_texts(docs, learns).toPandas().sort_values("doc_id")
+    monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", 0)
+    joined = context_mixing.score_texts(docs, learns).toPandas().sort_values("doc_id")
+    assert in_memory["n_known"].tolist() == joined["n_known"].tolist()
+    for column in ("base_score", "score"):
+        assert in_memory[column].tolist() == pytest.approx(joined[column].tolist(), rel=1e-9)
