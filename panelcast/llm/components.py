@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
@@ -39,25 +39,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for every node of an edge.
 
     ``edges`` has long columns ``a`` and ``b`` without nulls; direction,
-    repeats and loops do not matter. Edges are contracted within each batch,
-    then every node is linked to the smallest neighbour of its neighbours and
-    of itself in turn until nothing changes, which takes a number of rounds
-    that grows with the logarithm of the longest chain.
+    repeats and loops do not matter. Edges are contracted within each batch and
+    then point from the larger node to the smaller. In every round they move on
+    to the smallest node that their end points to, and a node's further ends
+    are linked to its smallest one. When nothing changes, all nodes of a
+    component point to its smallest; the number of rounds grows with the
+    logarithm of the longest chain.
     """
     edges = stored(edges.select("a", "b").mapInArrow(_contract, "a long, b long").distinct())
-    state = None
+    ends = Window.partitionBy("a").orderBy("b", F.desc("changed"))
+    so_far = ends.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = larger.filter("a != b").distinct()  # every a > b
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-        edges = stored(smaller.select("e.*").filter("a != b").distinct())
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("next"))
+        moved = edges.select("a", "b").join(least, "b", "left").select(
+            "a", F.coalesce("next", "b").alias("b"), F.col("next").isNotNull().alias("changed"))
+        seen = moved.withColumns({"before": F.lag("b").over(ends), "least": F.first("b").over(so_far)})
+        further = F.col("before").isNotNull()
+        edges = stored(seen.filter("before is null or before != b").select(
+            F.when(further, F.col("b")).otherwise(F.col("a")).alias("a"), F.col("least").alias("b"),
+            (further | F.col("changed")).alias("changed")))
+        if edges.filter("changed").isEmpty():
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

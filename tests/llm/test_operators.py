@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, with nulls, empty texts, copies and clashing column names."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -35,6 +36,17 @@ def test_components_of_a_long_chain(spark):
     assert found == {k: 0 for k in range(101)} | {500: 500, 501: 500}
 
 
+def test_components_of_random_graphs(spark):
+    draw = random.Random(5)
+    for nodes, links in ((60, 40), (300, 280), (300, 900)):
+        pairs = [(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(links)]
+        edges = spark.createDataFrame(pairs, "a long, b long").repartition(40)
+        found = connected_components(edges).collect()
+        assert {r.node: r.component for r in found if r.node != r.component} == {
+            a: b for a, b in roots(pairs).items() if a != b}
+        assert len(found) == len({r.node for r in found})
+
+
 def test_vectors_link_by_cosine(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.1]), (2, [0.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
             (6, [1.0, 0.0]), (7, [1.0, 0.0, 0.0]), (8, [])]
