@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.linear import dense_impute, dense_weights, linear_prediction
 from panelcast.operators.features import with_features
-from panelcast.operators.registry import join_small, model_columns, usable_registry, used_features
+from panelcast.operators.registry import model_columns, usable_registry, used_features
 from panelcast.sources import fs
 from panelcast.spec import (
     DEFAULT_FEATURES, PARTIAL, STATIC_NUMERIC_COLUMNS, FeatureSpec, PanelSpec, lag_name, mean_name,
@@ -94,7 +94,7 @@ def _feature_values(ys: Column, row: Column, names: list[str], features: Feature
 
 def _modelled_rows(panel: DataFrame, models: DataFrame, last_date: dt.date, spec: PanelSpec) -> DataFrame:
     rows = panel.filter(F.col(spec.segment).isNotNull() & (F.col(spec.date) <= F.lit(last_date)))
-    return join_small(rows, models.select(F.col("cluster_id").alias(spec.segment)), spec.segment, "left_semi")
+    return rows.join(models.select(F.col("cluster_id").alias(spec.segment)), spec.segment, "left_semi")
 
 
 def _trim_history(rows: DataFrame, first_date: dt.date, lookback: int | None, spec: PanelSpec) -> DataFrame:
@@ -130,7 +130,7 @@ def recursive_forecast(panel: DataFrame, registry: DataFrame, first_date: dt.dat
              F.sort_array(F.collect_list(F.when(is_h, hz))).alias("_hz"))
         .filter(F.size("_hz") > 0)
     )
-    series = join_small(series, models.withColumnRenamed("cluster_id", spec.segment), spec.segment, "inner")
+    series = series.join(models.withColumnRenamed("cluster_id", spec.segment), spec.segment, "inner")
 
     def step(ys: Column, row: Column) -> Column:
         pred = linear_prediction(names, _feature_values(ys, row, names, features))
@@ -236,7 +236,7 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
         if hook is not None:
             featured = hook(featured)
         if scorer is None:
-            scored = join_small(featured, model_side, spec.segment, "inner")
+            scored = featured.join(model_side, spec.segment, "inner")
             new_target = F.when(in_block, linear_prediction(names)).otherwise(F.col(spec.target))
             nxt = scored.select(*[new_target.cast("double").alias(c) if c == spec.target else F.col(c)
                                   for c in columns])
@@ -253,7 +253,7 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
             return None
 
     hz_rows = state.filter(is_h)
-    out = join_small(hz_rows, models.withColumnRenamed("cluster_id", spec.segment)
+    out = hz_rows.join(models.withColumnRenamed("cluster_id", spec.segment)
                      .select(spec.segment, "deployment_id"), spec.segment, "inner")
     return out.select(
         F.col(spec.key).alias("SKU"), F.col(spec.date).alias("Date"), F.col(spec.target).alias("Qty_predicted"),

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.linear import dense_impute, dense_weights
 from panelcast.spec import DEFAULT_FEATURES, PANEL_COLUMNS, STATIC_NUMERIC_COLUMNS, FeatureSpec
 
-# Size bound under which a lookup table is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 
 class RegistryError(ValueError):
     """The registry cannot be used for scoring."""
@@ -32,19 +29,6 @@ def model_columns(features: FeatureSpec = DEFAULT_FEATURES) -> list[str]:
     return features.names + list(STATIC_NUMERIC_COLUMNS)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within ``max_rows``.
-
-    Beyond the bound the join is left to the planner (sort-merge or shuffled
-    hash), so a registry that grows with the number of segments never blows
-    executor memory.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on=on, how=how)
-
-
 def registry_issues(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """Registry rows that break a rule, one row per (row, rule).
 
@@ -126,17 +110,17 @@ def model_lookup(panel: DataFrame, registry: DataFrame) -> DataFrame:
     models = usable_registry(registry).select(
         "cluster_id", "deployment_id", "model_type", "intercept", "features", "weights",
         F.col("feature_spec")["mode"].alias("mode"))
-    return join_small(segments, models, "cluster_id", "left")
+    return segments.join(models, "cluster_id", "left")
 
 
 def route_models(panel: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach each panel row's model ids; rows of segments without a model drop out."""
     models = usable_registry(registry).select("cluster_id", "id", "deployment_id")
-    return join_small(panel.filter(F.col("cluster_id").isNotNull()), models, "cluster_id", "inner")
+    return panel.filter(F.col("cluster_id").isNotNull()).join(models, "cluster_id", "inner")
 
 
 def run_labels(registry: DataFrame) -> DataFrame:
-    """Split each run label ``<name> cluster: <id> Time: <yy-MM-dd HH:mm:ss>`` into parts."""
+    """Split each run label ``<name> cluster: <id> Time: <yy-MM-dd HH:mm:ss>`` into parts; its time is in UTC."""
     label = F.col("project_name")
     segment_text = F.split_part(label, F.lit(" "), F.lit(3))
     segment_text = F.when(label.isNotNull(), F.nullif(segment_text, F.lit("")))
@@ -146,14 +130,14 @@ def run_labels(registry: DataFrame) -> DataFrame:
         F.when(F.instr(label, " cluster: ") > 0, F.substring_index(label, " cluster: ", 1)).alias("name"),
         segment_text.alias("segment_text"),
         segment_as_int(segment_text).alias("segment"),
-        F.try_to_timestamp(F.nullif(time_text, F.lit("")), F.lit("yy-MM-dd HH:mm:ss")).alias("run_time"),
+        F.try_to_timestamp(F.concat(F.nullif(time_text, F.lit("")), F.lit("Z")), F.lit("yy-MM-dd HH:mm:ssX")).alias("run_time"),
     )
 
 
 def run_label(name: Column, segment: Column, ts: Column) -> Column:
-    """Build the run label for a model trained at ``ts``."""
+    """Build the run label, in UTC, for a model trained at ``ts``."""
     return F.format_string("%s cluster: %s Time: %s", name, segment.cast("string"),
-                           F.date_format(ts, "yy-MM-dd HH:mm:ss"))
+                           F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yy-MM-dd HH:mm:ss"))
 
 
 def load_saved_model(spark, url: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.linear import linear_prediction
-from panelcast.operators.registry import join_small, run_label
+from panelcast.operators.registry import run_label
 from panelcast.session import job_folder, reliable_checkpoint
 from panelcast.spec import DEFAULT_FEATURES, FLAG_COLUMNS
 
@@ -78,11 +78,11 @@ def fold_table(rows: DataFrame, n_folds: int = 2, validation_days: int = 28) ->
 def assign_folds(rows: DataFrame, n_folds: int = 2, validation_days: int = 28) -> DataFrame:
     """Each row once per fold it belongs to, with ``fold`` and ``role``.
 
-    The fold table is one row per group and fold, so it is broadcast (after a
-    size check) and the assignment is a map-side range test.
+    The fold table, one row per group and fold, is stored first: the planner
+    then knows its size and can make the assignment a map-side range test.
     """
-    folds = fold_table(rows, n_folds, validation_days)
-    joined = join_small(rows, folds, GROUP, "inner")
+    folds = reliable_checkpoint(fold_table(rows, n_folds, validation_days))
+    joined = rows.join(folds, GROUP, "inner")
     role = (
         F.when(F.col("_lo").isNull(), F.lit(TRAIN))
         .when(F.col("Date") <= F.col("_lo"), F.lit(TRAIN))
@@ -227,7 +227,7 @@ def ridge_fit(folded: DataFrame, stats: DataFrame, l2: float = 1.0,
     The returned intercept is for *centred* features; :func:`ridge_weights`
     turns it into the intercept of the raw features.
     """
-    train = join_small(folded.filter(F.col(ROLE) == TRAIN), stats, [GROUP, FOLD])
+    train = folded.filter(F.col(ROLE) == TRAIN).join(stats, [GROUP, FOLD])
     gram = weighted_gram(train, centered(features), F.col("Qty"), F.lit(1.0))
     return solve_gram(gram, len(features), l2)
 
@@ -264,7 +264,7 @@ def poisson_fit(folded: DataFrame, stats: DataFrame, iterations: int = 8, l2: fl
     the shared checkpoint folder each round so the plan stays small. Rows
     with a negative target are left out.
     """
-    train = join_small(folded.filter((F.col(ROLE) == TRAIN) & (F.col("Qty") >= 0)), stats, [GROUP, FOLD])
+    train = folded.filter((F.col(ROLE) == TRAIN) & (F.col("Qty") >= 0)).join(stats, [GROUP, FOLD])
     xs = centered(features)
     p = len(features)
     train = train.select(GROUP, FOLD, F.col("Qty").alias("_y"), F.array(*xs).alias("_x")).persist()
@@ -272,7 +272,7 @@ def poisson_fit(folded: DataFrame, stats: DataFrame, iterations: int = 8, l2: fl
                         F.array_repeat(F.lit(0.0), p).alias("beta"))
     coefs = init
     for _ in range(iterations):
-        cur = join_small(train, coefs, [GROUP, FOLD])
+        cur = train.join(coefs, [GROUP, FOLD])
         eta = F.col("b0") + F.aggregate(F.arrays_zip("beta", "_x"), F.lit(0.0),
                                         lambda acc, z: acc + z["beta"] * z["_x"])
         cur = cur.withColumn("_eta", F.least(F.greatest(eta, F.lit(-30.0)), F.lit(30.0)))
@@ -336,8 +336,8 @@ class Fitted:
 
     def validation_rows(self) -> DataFrame:
         valid = self.folded.filter(F.col(ROLE) == VALIDATE)
-        params = join_small(self.stats, self.ridge, [GROUP, FOLD])
-        return join_small(valid, params, [GROUP, FOLD])
+        params = self.stats.join(self.ridge, [GROUP, FOLD])
+        return valid.join(params, [GROUP, FOLD])
 
     def leaderboard(self) -> DataFrame:
         if self._board is None:
@@ -394,7 +394,7 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
     from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    rows = join_small(folded.filter(F.col(FOLD) >= 0), stats, [GROUP, FOLD])
+    rows = folded.filter(F.col(FOLD) >= 0).join(stats, [GROUP, FOLD])
     prepared = rows.select(
         GROUP, FOLD, ROLE, "Qty", *[F.col(c).cast("string").alias(c) for c in GBT_CATEGORIES],
         *[F.coalesce(F.col(c).cast("double"), F.col(f"m_{c}")).alias(c) for c in NUMERIC_FEATURES],
@@ -438,8 +438,8 @@ def refit_rows(fitted: Fitted, recommended: DataFrame) -> DataFrame:
     weight 1 (the mean where it is null), ``ols1`` its line (the fitted mean
     where ``lag_7`` is null), ``ridge`` the 30 features.
     """
-    full = join_small(fitted.stats.filter(F.col(FOLD) == ALL_ROWS_FOLD),
-                      fitted.ridge.filter(F.col(FOLD) == ALL_ROWS_FOLD).drop(FOLD), GROUP, "left")
+    full = fitted.stats.filter(F.col(FOLD) == ALL_ROWS_FOLD).join(
+        fitted.ridge.filter(F.col(FOLD) == ALL_ROWS_FOLD).drop(FOLD), GROUP, "left")
     rec = recommended.join(full, GROUP, "inner")
     slope = F.when(F.col("var_lag7") > 0, F.col("cov_lag7") / F.col("var_lag7")).otherwise(F.lit(0.0))
     cand = F.col("candidate")

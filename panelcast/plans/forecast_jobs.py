@@ -17,7 +17,6 @@ from panelcast.operators import panel as pn
 from panelcast.operators import registry as rg
 from panelcast.operators import scoring as sc
 from panelcast.operators.apply import per_segment_apply as apply_per_series
-from panelcast.operators.apply import union_by_name
 from panelcast.operators.metrics import error_summary
 from panelcast.plans.common import (
     FIRST_DATE, LONG_HORIZON, SHORT_HORIZON, SLICE_DATE, output_folder, panel, registry, settings, write_and_read,
@@ -80,15 +79,9 @@ def score_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_callable(spark: SparkSession, data_dir: str, day: dt.date = SLICE_DATE) -> DataFrame:
     """One day's slice scored through a batch-predict function (here the registry's linear models)."""
-    reg = registry(spark, data_dir)
-    models = rg.usable_registry(reg)
-    n_models = models.count()
-    if n_models > rg.BROADCAST_MAX_ROWS:
-        raise ValueError(f"{n_models} models are too many to ship to every task")
-    model_pd = models.select("cluster_id", "intercept", "features", "weights", "impute").toPandas()
+    models = rg.usable_registry(registry(spark, data_dir)).select("cluster_id", *sc.MODEL_COLUMNS)
     rows = pn.day_slice(feat.feature_grid(panel(spark, data_dir)), day)
-    rows = rows.join(F.broadcast(models.select("cluster_id")), "cluster_id", "left_semi")
-    return sc.score_with_callable(rows, sc.linear_batch_predictor(model_pd), ["SKU", "Date"])
+    return sc.score_with_callable(rows.join(models, "cluster_id"), sc.predict_linear, ["SKU", "Date"])
 
 
 def _first_segment_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,8 +190,7 @@ def forecast_segment_overwrite(spark: SparkSession, data_dir: str, segments: tup
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        for _ in range(2):
-            rerun.write.mode("overwrite").partitionBy("cluster_id").parquet(table)
+        rerun.write.mode("overwrite").partitionBy("cluster_id").parquet(table)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(table).select("SKU", "Date", "Qty_predicted", "Qty_actuals", "cluster_id",
@@ -257,7 +249,7 @@ def prediction_writeback(spark: SparkSession, data_dir: str, day: dt.date = FIRS
     preds = service_predictions(spark, data_dir).filter(F.col("Date") == F.lit(day)).select(
         "SKU", "Date", F.col("Qty_PREDICTION").alias("_pred"))
     pnl = panel(spark, data_dir)
-    joined = rg.join_small(pnl, preds, ["SKU", "Date"], "left")
+    joined = pnl.join(preds, ["SKU", "Date"], "left")
     qty = F.when(F.col("Date") == F.lit(day), F.col("_pred")).otherwise(F.col("Qty"))
     return joined.select(*[qty.alias(c) if c == "Qty" else F.col(c) for c in pnl.columns])
 
@@ -278,15 +270,8 @@ def recursive_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.d
 # --- per-segment work ---------------------------------------------------------------------------
 
 def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment filter outputs, each with its own column order, gathered by column name."""
-    raw = read_table(spark, data_dir, "demand_panel")
-    segments = [r[0] for r in raw.select("cluster_id").filter(F.col("cluster_id").isNotNull()).distinct().collect()]
-    parts = []
-    for i, seg in enumerate(sorted(segments)):
-        part = pn.segment_filter(raw, seg)
-        cols = part.columns[i % len(part.columns):] + part.columns[:i % len(part.columns)]
-        parts.append(part.select(*cols))
-    return union_by_name(parts)
+    """The stored rows of all segments, in one scan however many segments there are."""
+    return read_table(spark, data_dir, "demand_panel").filter(F.col("cluster_id").isNotNull())
 
 
 SERIES_SUMMARY = T.StructType([

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import features as feat
 from panelcast.operators import panel as pn
 from panelcast.plans.common import FIRST_DATE, LONG_HORIZON, SLICE_DATE, output_folder, panel
-from panelcast.sources.tables import read_panel, read_table, with_nan_as_null
+from panelcast.sources.tables import read_panel, read_table
 from panelcast.spec import DEFAULT_FEATURES, STRICT
 
 TRAINING_COLUMNS = [
@@ -30,9 +30,9 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     The returned frame is the quarantine table. Row counts (kept, collapsed,
     quarantined) are recorded as a one-row ``counts`` table beside it.
     """
-    raw = read_table(spark, data_dir, "demand_panel")
+    raw = read_panel(spark, data_dir)
     folder = output_folder(spark, "panel_validation")
-    clean = pn.clean_panel(with_nan_as_null(raw, ["Qty", "actuals", "RetailPrc"]))
+    clean = pn.clean_panel(raw)
     clean.write.parquet(f"{folder}/clean_panel")
     bad = pn.quarantine(raw)
     bad.write.parquet(f"{folder}/quarantine")

@@ -9,6 +9,7 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import training as tr
 from panelcast.operators.registry import segment_as_int
 from panelcast.plans.common import FIRST_DATE, SHORT_HORIZON, modelling_rows, output_folder, panel, settings
+from panelcast.session import reliable_checkpoint
 from panelcast.sources.formats import publish_version, read_version
 from panelcast.sources.settings import settings_dict, setting_int
 from panelcast.sources.tables import read_table
@@ -17,7 +18,8 @@ GROUP, FOLD = tr.GROUP, tr.FOLD
 
 
 def _folded(spark: SparkSession, data_dir: str, n_folds: int = 2, validation_days: int = 28) -> DataFrame:
-    rows = tr.training_rows(modelling_rows(spark, data_dir), FIRST_DATE)
+    # Repeated rows are dropped once; folds, fits and errors all read the stored result.
+    rows = reliable_checkpoint(tr.training_rows(modelling_rows(spark, data_dir), FIRST_DATE))
     return tr.assign_folds(rows, n_folds, validation_days)
 
 
@@ -121,9 +123,7 @@ def train_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     models = tr.refit_rows(fitted, tr.recommend(board))
     folder = output_folder(spark, "train_global")
     reg = tr.registry_rows(models.withColumn(GROUP, F.lit(None).cast("int")), f"{folder}/models")
-    publish_version(reg, f"{folder}/registry")
-    written = read_version(spark, f"{folder}/registry")
-    return written.select("id", "project_id", "deployment_id", "url", F.col("cluster_id").cast("int"),
+    return _write_registry(reg, folder).select("id", "project_id", "deployment_id", "url", F.col("cluster_id").cast("int"),
                           "model_type", "validation_rmse")
 
 
@@ -176,13 +176,10 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Merging the same new rows again gives the same table.
     """
     folder = output_folder(spark, "registry_upsert")
-    table = f"{folder}/registry"
+    table = f"{folder}/merged_registry"
     publish_version(read_table(spark, data_dir, "model_deployments"), table)
-    new = _published(spark, data_dir, folder)
-    for _ in range(2):
-        current = read_version(spark, table)
-        merged = merge_registry(current, new)
-        publish_version(merged, table)
+    new = _write_registry(_published(spark, data_dir, folder), folder)
+    publish_version(merge_registry(read_version(spark, table), new), table)
     out = read_version(spark, table)
     return out.select(segment_as_int("cluster_id").alias("cluster_id"), "deployment_id", "model_type", "intercept")
 
@@ -191,5 +188,5 @@ def merge_registry(current: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert by integer segment: new rows replace or add, the rest (and unparsable rows) stay."""
     seg = segment_as_int("cluster_id")
     new_segments = new.select(seg.alias("_seg")).filter(F.col("_seg").isNotNull())
-    kept = current.withColumn("_seg", seg).join(F.broadcast(new_segments), "_seg", "left_anti").drop("_seg")
+    kept = current.withColumn("_seg", seg).join(new_segments, "_seg", "left_anti").drop("_seg")
     return kept.unionByName(new.select(*current.columns))

@@ -62,14 +62,11 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise a small, reused frame into the shared checkpoint folder.
+    """Write a reused frame as a table in the shared checkpoint folder and read it back.
 
-    The frame is persisted first so the eager checkpoint computes it once,
-    then released; the result reads from the checkpoint files, which cuts
-    the lineage and survives the loss of any executor.
+    It is computed once, its lineage ends there, it survives the loss of any
+    executor, and the planner knows its size when it chooses a join.
     """
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = job_folder(df.sparkSession, "checkpoints")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

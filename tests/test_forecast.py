@@ -112,16 +112,16 @@ def test_empty_registry_gives_empty_typed_forecast(spark, panel):
 
 def test_block_loop_with_a_batch_scorer_equals_fold(spark, tmp_path):
     from panelcast.operators.registry import usable_registry
-    from panelcast.operators.scoring import linear_batch_predictor, score_with_callable
+    from panelcast.operators.scoring import MODEL_COLUMNS, predict_linear, score_with_callable
 
     series = {("A", 0): history(70, 3) + [None] * 7, ("B", 1): history(40, 4) + [None] * 7}
     panel = panel_rows(spark, series, on_ad=lambda sku, i: int(i % 5 == 0))
     reg = registry(spark, MODELS)
     start = DAY0 + dt.timedelta(days=70)
-    predict = linear_batch_predictor(usable_registry(reg).toPandas())
+    models = usable_registry(reg).select("cluster_id", *MODEL_COLUMNS)
 
     def scorer(rows):
-        scored = score_with_callable(rows, predict, ["SKU", "Date"], prediction="PREDICTION")
+        scored = score_with_callable(rows.join(models, "cluster_id"), predict_linear, ["SKU", "Date"], prediction="PREDICTION")
         return rows.join(scored, ["SKU", "Date"])
 
     fold = values(recursive_forecast(panel, reg, start, 7))

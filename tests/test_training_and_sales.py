@@ -100,6 +100,22 @@ def test_stream_equals_batch_on_timely_lines(spark, tmp_path):
     assert sorted(r["line_id"] for r in late.collect()) == [2]
 
 
+def test_every_line_is_counted_or_late_once(spark, tmp_path):
+    """Made-up files that arrive in three runs; the last holds a line that is eight days late, twice."""
+    t = dt.datetime
+    runs = [[(1, 1, "A", 1, t(2018, 10, 1, 9), t(2018, 10, 1, 10), 1.0, None)],
+            [(2, 2, "A", 1, t(2018, 10, 10, 9), t(2018, 10, 10, 10), 2.0, None),
+             (3, 3, "A", 1, t(2018, 10, 8, 9), t(2018, 10, 10, 11), 4.0, None)],
+            [(4, 4, "A", 1, t(2018, 10, 2, 9), t(2018, 10, 11, 9), 8.0, None)] * 2]
+    source, out, progress = (str(tmp_path / name) for name in ("landing", "out", "progress"))
+    for rows in [*runs, runs[2]]:
+        spark.createDataFrame(rows, POS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        totals = pos_stream.run_daily_sales(spark, source, out, progress)
+    assert {r["Date"].isoformat(): r["qty"] for r in totals.collect()} == {
+        "2018-10-01": 1.0, "2018-10-08": 4.0, "2018-10-10": 2.0}
+    assert [r["line_id"] for r in pos_stream.read_log(spark, f"{out}/late").collect()] == [4]
+
+
 def test_trained_models_beat_the_segment_mean(spark, sf_small):
     from panelcast.plans import training_jobs
 
