@@ -63,11 +63,15 @@ def usable_registry(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURE
 
     Rows whose segment text is not an integer are skipped. Any other broken
     rule on a routable row fails the job, since scoring with it would give
-    duplicate or wrong forecasts.
+    duplicate or wrong forecasts. So does a feature that is a panel column but
+    no numeric input (see :func:`model_columns`).
     """
+    known = F.array(*[F.lit(n) for n in model_columns(features)])
+    unusable = registry.filter(segment_as_int("cluster_id").isNotNull() & (
+        F.size(F.array_except("features", known)) > 0)).select("id", F.lit("unusable_feature").alias("reason"))
     problems = (
         registry_issues(registry, features).filter(F.col("reason") != "bad_segment")
-        .select("id", "reason").limit(5).collect()
+        .select("id", "reason").unionByName(unusable).limit(5).collect()
     )
     if problems:
         found = ", ".join(f"{r['id']}: {r['reason']}" for r in problems)

@@ -95,5 +95,6 @@ def mean_name(lag: int, window: int) -> str:
 
 DEFAULT_FEATURES = FeatureSpec()
 
-# Numeric panel columns a linear model may use besides the target features.
-STATIC_NUMERIC_COLUMNS = ("RetailPrc",) + FLAG_COLUMNS + ("Store",)
+# Numeric panel columns a linear model may use besides the target features. The target is not one:
+# forecast days have none.
+STATIC_NUMERIC_COLUMNS = ("RetailPrc",) + FLAG_COLUMNS + ("Store", "actuals", "cluster_id")

@@ -42,6 +42,17 @@ def test_golden_recursion(spark):
     assert [r["Qty_predicted"] for r in out.collect()] == [11, 21, 31, 12, 22, 32, 13]
 
 
+def test_every_numeric_panel_column_can_be_a_feature(spark):
+    from panelcast.operators.scoring import score_panel
+
+    panel = panel_rows(spark, {("S", 3): [5.0]})
+    scored = score_panel(panel, registry(spark, [("3", 1.0, ["actuals", "cluster_id"], [2.0, 10.0], [0.0, 0.0])]))
+    assert [r["PREDICTION"] for r in scored.collect()] == [41.0]
+    for name in ("Qty", "Item", "Date"):
+        with pytest.raises(RegistryError):
+            score_panel(panel, registry(spark, [("3", 1.0, [name], [2.0], [0.0])]))
+
+
 def test_segments_without_model_are_absent(spark, panel):
     reg = registry(spark, MODELS)
     out = recursive_forecast(panel.filter(F.col("Date") >= DAY0), reg, first_date(80), 7)

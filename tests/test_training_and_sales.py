@@ -149,3 +149,27 @@ def test_saved_models_load_from_their_url(spark, sf_small):
         assert list(saved[0]["features"]) == list(row["features"])
     again = {r["cluster_id"]: r["deployment_id"] for r in training_jobs.model_registry_publish(spark, sf_small).collect()}
     assert again == {r["cluster_id"]: r["deployment_id"] for r in published}
+
+
+def test_global_model_is_saved(spark, sf_small):
+    from panelcast.operators.registry import load_saved_model
+    from panelcast.plans import training_jobs
+
+    (row,) = training_jobs.train_global_model(spark, sf_small).collect()
+    (model,) = load_saved_model(spark, row["url"]).collect()
+    assert row["cluster_id"] is None and model["id"] == row["id"] and row["model_type"] == "ridge"
+    assert len(model["features"]) == len(model["weights"]) == len(model["impute"])
+
+
+def test_upsert_replaces_trained_segments_only(spark, sf_small):
+    from panelcast.operators.registry import segment_as_int
+    from panelcast.plans import training_jobs
+    from panelcast.sources.tables import read_registry
+
+    before = {r["deployment_id"]: r["seg"] for r in read_registry(spark, sf_small).select(
+        "deployment_id", segment_as_int("cluster_id").alias("seg")).collect()}
+    trained = {r["cluster_id"] for r in training_jobs.recommended_model(spark, sf_small).collect()}
+    after = training_jobs.registry_upsert(spark, sf_small).collect()
+    kept = {r["deployment_id"] for r in after if r["deployment_id"] in before}
+    assert kept == {d for d, segment in before.items() if segment not in trained}
+    assert sorted(r["cluster_id"] for r in after if r["deployment_id"] not in before) == sorted(trained)
