@@ -149,7 +149,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                                   "after": F.lead("group").over(lists)})
               .filter("before is not null or after is not null").drop("after")))
 
-    members = stored(members.join(groups.drop("prefix"), ["prefix_hash", "n"]).select("doc_id", "group"))
+    members = stored(members.join(groups.drop("prefix"), ["prefix_hash", "n"]).select("doc_id", "group", "n"))
     own = Window.partitionBy("group").orderBy("doc_id")
     in_groups = members.select(F.lag("doc_id").over(own).alias("a"), F.col("doc_id").alias("b")).filter("a is not null")
     in_lists = (shared.filter("before is not null").withColumn("own", F.struct("group", "n", "at"))
@@ -163,13 +163,20 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     # Compare what these links left apart: parts of groups in different components.
     parts = stored(members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "group", F.coalesce("component", "doc_id").alias("part")))
+        "doc_id", "group", "n", F.coalesce("component", "doc_id").alias("part")))
     entries = shared.select("shingle", "group", "n", "at").join(parts.select("group", "part").distinct(), "group")
     mixed = entries.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     entries = entries.join(mixed.select("shingle"), "shingle")
     apart = (entries.alias("x").join(entries.alias("y"), "shingle")
-             .filter((F.col("x.part") < F.col("y.part")) & _may_reach("x", "y", percent))
+             .filter((F.col("x.part") < F.col("y.part")) & (F.col("x.group") != F.col("y.group"))
+                     & _may_reach("x", "y", percent))
              .select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "xy" for c in ("group", "part")]).distinct())
+    # One group's members share their prefix, also where no other group lists any of it. Different
+    # sets of n shingles have at most n - 1 of n + 1 in common.
+    inside = parts.filter(100 * (F.col("n") - 1) >= percent * (F.col("n") + 1)).select("group", "part").distinct()
+    apart = apart.unionByName(inside.alias("x").join(inside.alias("y"), "group").filter("x.part < y.part").select(
+        F.col("group").alias("group_x"), F.col("x.part").alias("part_x"),
+        F.col("group").alias("group_y"), F.col("y.part").alias("part_y")))
     for side, name in (("x", "a"), ("y", "b")):
         apart = apart.join(parts.select(F.col("group").alias(f"group_{side}"), F.col("part").alias(f"part_{side}"),
                                         F.col("doc_id").alias(name)), [f"group_{side}", f"part_{side}"])

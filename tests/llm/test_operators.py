@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from panelcast.llm import context_mixing, decontamination, sharding, toxicity, u
 from panelcast.llm.components import connected_components, roots
 from panelcast.llm.jaccard_join import jaccard_components
 from panelcast.llm.projection_forest import near_duplicates
+from panelcast.llm.words import shingles, split_words
 
 WORDS = [f"w{k}" for k in range(60)]
 
@@ -30,6 +32,15 @@ def test_jaccard_components_equal_all_pairs(spark):
     assert len(rows) == len(texts)
 
 
+def test_equal_prefixes_link_past_a_stranger_between_them(spark):
+    hashes = shingles(split_words(pa.array([" ".join(WORDS)], pa.large_string())), 1)[1]
+    words = [WORDS[k] for k in hashes.argsort()]  # the order of prefixes where no word recurs
+    texts = [words[:20], words[:5] + words[30:45], words[:19] + words[25:26]]
+    apart = spark.sparkContext.parallelize([(k, " ".join(t)) for k, t in enumerate(texts)], 3)  # a partition each
+    docs = spark.createDataFrame(apart, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_components(docs, size=1).collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(100)] + [(500, 501), (7, 7)], "a long, b long").repartition(7)
     found = {r.node: r.component for r in connected_components(edges).collect()}
