@@ -108,7 +108,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in every document by format and by context, with code-point offsets."""
     scanned = stored(pii.scan(_table(spark, data_dir, "documents").select("doc_id", "text")))
-    found = pii.add_contextual(scanned, pii.trusted_patterns(scanned))
+    found = pii.add_contextual(scanned, pii.tokens_behind(scanned, pii.trusted_patterns(scanned)))
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
                         F.sha2(pii.joined(pii.base_labelled()), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
 

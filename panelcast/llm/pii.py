@@ -36,8 +36,6 @@ MIN_TOKEN = 6  # characters of an identifier that only its context gives away
 ROUNDS = 3
 TRUST = 0.8
 MIN_SEEDS = 5
-# A pattern introduces this share of all seeds of its kind at least, so there are at most 1,000 per kind.
-MIN_SHARE = 0.001
 
 FOUND = "array<struct<start: int, end: int, value: string, context: string>>"
 
@@ -81,14 +79,14 @@ def base_spans(text: Column | str) -> dict[str, Column]:
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the arrays ``email``, ``ip``, ``card``, ``phone`` and ``token`` and drop the text."""
-    tokens = _matches(F.coalesce(F.col(text), F.lit("")), TOKEN)
-    return docs.withColumns(base_spans(text) | {"token": F.filter(
-        tokens, lambda t: F.length(t["value"]) >= MIN_TOKEN)}).drop(text)
+    """Add the arrays ``email``, ``ip``, ``card``, ``phone`` and ``token`` and a ``text_key``, and drop the text."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    return docs.withColumns(base_spans(text) | {"text_key": F.md5(value), "token": F.filter(
+        _matches(value, TOKEN), lambda t: F.length(t["value"]) >= MIN_TOKEN)}).drop(text)
 
 
-def trusted_patterns(scanned: DataFrame) -> dict[str, list[str]]:
-    """For each kind the contexts that introduce its identifiers with high trust.
+def trusted_patterns(scanned: DataFrame) -> DataFrame:
+    """kind and context of every pattern that introduces identifiers of the kind with high trust.
 
     Trust counts different identifiers, so copied texts add nothing. The graph
     has one row per pattern and identifier; each round is two aggregations.
@@ -101,7 +99,7 @@ def trusted_patterns(scanned: DataFrame) -> dict[str, list[str]]:
         .groupBy("context", "value").agg(F.max("kind").alias("kind")))
     )
     if edges.isEmpty():
-        return {kind: [] for kind in KINDS}
+        return edges.select("kind", "context")
     kinds = F.explode(F.array(*map(F.lit, KINDS))).alias("of")
     introduces = edges.filter("kind != ''").select("context").distinct()  # other patterns never gain trust
     graph = edges.join(introduces, "context").select("*", kinds)
@@ -115,12 +113,14 @@ def trusted_patterns(scanned: DataFrame) -> dict[str, list[str]]:
             F.max(known).alias("seed"), (1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999)))))).alias("reached"))
         trust = stored(graph.join(values.select("of", "value", F.greatest("seed", F.when(
             F.col("reached") >= TRUST, F.col("reached")).otherwise(0.0)).alias("known")), ["of", "value"]))
-    totals = {r.kind: r.n for r in edges.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    least = F.lit(float("inf"))
-    for kind in KINDS:
-        least = F.when(F.col("of") == kind, max(MIN_SEEDS, totals.get(kind, 0) * MIN_SHARE)).otherwise(least)
-    chosen = patterns.filter((F.col("trust") >= TRUST) & (F.col("seeds") >= least)).select("of", "context").collect()
-    return {kind: sorted(r.context for r in chosen if r.of == kind) for kind in KINDS}
+    return stored(patterns.filter((F.col("trust") >= TRUST) & (F.col("seeds") >= MIN_SEEDS))
+                  .select(F.col("of").alias("kind"), "context"))
+
+
+def tokens_behind(scanned: DataFrame, patterns: DataFrame) -> DataFrame:
+    """text_key and ``behind``, the tokens behind ``patterns`` (kind, context), of every text that has any."""
+    tokens = scanned.select("text_key", F.inline("token")).join(patterns, "context")
+    return stored(tokens.groupBy("text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("behind")))
 
 
 def labelled(matches: Column | str, kind: str) -> Column:
@@ -134,20 +134,20 @@ def base_labelled() -> Column:
     return F.concat(*[labelled(kind, kind) for kind in KINDS])
 
 
-def add_contextual(scanned: DataFrame, patterns: dict[str, list[str]]) -> DataFrame:
-    """Add ``spans``: base matches and tokens behind trusted patterns, as ``struct<kind, start, end>``.
+def add_contextual(scanned: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``spans``: base matches and the tokens in ``found`` (text_key, behind), as ``struct<kind, start, end>``.
 
     A token that overlaps a base match is left out. Spans are ordered by kind, then start.
     """
     base = base_labelled()
 
-    def behind(contexts: list[str]) -> Column:
-        return F.filter("token", lambda t: t["context"].isin(contexts) & ~F.exists(
+    def behind(kind: str) -> Column:
+        return F.filter("behind", lambda t: (t["kind"] == kind) & ~F.exists(
             base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
 
-    parts = [F.array_sort(F.concat(labelled(kind, kind), labelled(behind(patterns[kind]), kind)))
-             if patterns[kind] else labelled(kind, kind) for kind in KINDS]
-    return scanned.withColumn("spans", F.concat(*parts))
+    both = F.concat(*[F.array_sort(F.concat(labelled(kind, kind), behind(kind))) for kind in KINDS])
+    return scanned.join(found, "text_key", "left").withColumn(
+        "spans", F.when(F.col("behind").isNull(), base).otherwise(both)).drop("text_key", "behind")
 
 
 def mask(text: Column | str, spans: Column | str) -> Column:
@@ -172,8 +172,8 @@ def mask_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts without personal data, null and empty ones are unchanged.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
-    patterns = trusted_patterns(stored(scan(rows.select("text"))))
-    found = add_contextual(scan(rows), patterns)
+    scanned = stored(scan(rows.select("text")))
+    found = add_contextual(scan(rows), tokens_behind(scanned, trusted_patterns(scanned)))
     return found.select(*[mask(F.col(f"row.`{c}`"), "spans").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
                           for c in docs.columns])
 

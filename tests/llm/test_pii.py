@@ -28,7 +28,9 @@ def keeps(kind, value):
 
 def test_base_spans_equal_plain_search(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(TEXTS)], "doc_id long, text string")
-    found = pii.add_contextual(pii.scan(docs), {kind: [] for kind in pii.KINDS})
+    scanned = pii.scan(docs)
+    none = spark.createDataFrame([], "kind string, context string")
+    found = pii.add_contextual(scanned, pii.tokens_behind(scanned, none))
     for row in found.select("doc_id", pii.joined(F.col("spans")).alias("spans")).collect():
         text = TEXTS[row.doc_id] or ""
         assert row.spans == ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, pattern in PLAIN.items()
@@ -41,6 +43,15 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     docs = spark.createDataFrame([(t,) for t in rows], "text string")
     scanned = pii.scan(docs.withColumn("copy", F.col("text")))
     patterns = pii.trusted_patterns(scanned)
-    assert patterns == {"email": ["me at"], "ip": [], "card": [], "phone": []}
-    masked = pii.add_contextual(scanned, patterns).select(pii.mask("copy", "spans")).toPandas().iloc[:, 0].tolist()
+    assert [tuple(r) for r in patterns.collect()] == [("email", "me at")]
+    found = pii.add_contextual(scanned, pii.tokens_behind(scanned, patterns))
+    masked = found.select(pii.mask("copy", "spans")).toPandas().iloc[:, 0].tolist()
     assert masked == ["Please reach me at [EMAIL] today"] * 13 + ["We sold 123456 units"]
+
+
+def test_contexts_count_however_many_identifiers_others_introduce(spark):
+    rows = [f"Please reach me at user{k}@mail.example today" for k in range(12)] + ["Please reach me at handle_4711 today"]
+    others = spark.range(13_000).select(F.format_string("Orders go to buyer%d@shop.example only", "id").alias("text"))
+    docs = spark.createDataFrame([(t,) for t in rows], "text string").union(others)
+    masked = pii.mask_texts(docs).groupBy("text").count().collect()
+    assert {tuple(r) for r in masked} == {("Please reach me at [EMAIL] today", 13), ("Orders go to [EMAIL] only", 13_000)}
