@@ -17,9 +17,9 @@ from pyspark.sql.functions import arrow_udf
 
 from panelcast.llm.words import PUNCTUATION, mix, slices, split_words
 
-# 1: the word must agree, 0: any word. Any single substitution in a window
-# of eight words leaves at least one of the masks intact.
-MASKS = ("11011011", "10110111", "11101101")
+# 1: the word must agree, 0: any word. Wherever the substituted words lie, a
+# stretch of MIN_WORDS matches at MIN_SHARE leaves at least one of the masks intact.
+MASKS = ("11011011", "10110111", "11101101", "11111001", "11100000111")
 MIN_WORDS = 12
 MIN_SHARE = 0.8
 # Test words held by a task at once; more are matched in further blocks.
@@ -41,14 +41,23 @@ def _seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
 def best_stretch(agree: np.ndarray, min_share: float) -> tuple[int, int, int]:
     """(first, length, matches) of the stretch with most matches at a share of ``min_share``.
 
-    A match scores ``1 - min_share`` and a miss ``-min_share``; the stretch of
-    the highest sum starts and ends with a match and holds the share.
+    A match scores ``1 - min_share`` and a miss ``-min_share``; a stretch holds
+    the share when its sum is not negative. For every end the earliest such
+    start has most matches. The shortest of equal stretches is returned, so it
+    starts and ends with a match.
     """
-    sums = np.concatenate([[0], np.cumsum(np.where(agree, 1 - min_share, -min_share))])
-    low = np.minimum.accumulate(sums)
-    last = int(np.argmax(sums - low))
-    first = int(np.flatnonzero(sums[:last + 1] == low[last])[-1])
-    return first, last - first, int(agree[first:last].sum())
+    places = np.flatnonzero(agree)
+    if not len(places):
+        return 0, 0, 0
+    matches = np.concatenate([[0], np.cumsum(agree)])
+    sums = matches - min_share * np.arange(len(matches))
+    start = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-9)  # sums are rounded
+    found = matches - matches[start]
+    end = np.flatnonzero(found == found.max())
+    first = places[matches[start[end]]]
+    length = places[matches[end] - 1] + 1 - first
+    best = np.argmin(length)
+    return int(first[best]), int(length[best]), int(found.max())
 
 
 class TestIndex:

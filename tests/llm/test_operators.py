@@ -111,6 +111,16 @@ def test_overlaps_tolerate_substituted_words(spark):
     assert [tuple(r) for r in decontamination.find_overlaps(docs, tests).collect()] == [(0, 1, 1, 20, 18)]
 
 
+@pytest.mark.parametrize(("words", "changes"), [(15, 3), (20, 3), (20, 4)])
+def test_overlaps_wherever_words_are_substituted(words, changes):
+    index = decontamination.TestIndex([1], [" ".join(WORDS[:words])], decontamination.MASKS)
+    texts = [" ".join("other" if k in places else w for k, w in enumerate(WORDS[:words]))
+             for places in combinations(range(words), changes)]
+    found = split_words(pa.array(texts, pa.large_string()))
+    overlaps = index.overlaps(found.hashes, found.first, 12, 0.8)
+    assert [overlaps[k][0]["matched"] for k in range(len(texts))] == [words - changes] * len(texts)
+
+
 def test_grammar_weighs_clauses(spark):
     texts = ["You are an idiot.", "He said you are an idiot.", "You are not an idiot.", "Nice day.", None, ""]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
