@@ -300,37 +300,34 @@ def per_segment_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_per_series(panel(spark, data_dir), registry(spark, data_dir), summarise_series, SERIES_SUMMARY)
 
 
-# --- jobs keyed by item on one store ------------------------------------------------------------
+# --- jobs keyed by store and item ---------------------------------------------------------------
 
-ITEM_SPEC = PanelSpec(key="Item")
+ITEM_SPEC = PanelSpec(key="store_item")
 
 
-def _one_store_panel(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> tuple[DataFrame, int]:
-    """Rows of the lowest-numbered store, cleaned with ``(Item, Date)`` as the key.
+def _item_panel(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Rows of all stores, cleaned with ``(Store, Item, Date)`` as the key.
 
-    Within one store an item is one series, so ``Item`` is a valid series key;
-    rows whose SKU text differs but share item and date are repeats or
-    conflicts of that key.
+    Within a store an item is one series; rows whose SKU text differs but
+    share store, item and date are repeats or conflicts of that key.
     """
-    raw = read_table(spark, data_dir, "demand_panel")
-    store = raw.agg(F.min("Store")).first()[0]
-    rows = with_nan_as_null(raw.filter(F.col("Store") == F.lit(store)), ["Qty", "actuals", "RetailPrc"])
+    raw = read_table(spark, data_dir, "demand_panel").filter("Store is not null and Item is not null")
+    rows = with_nan_as_null(raw, ["Qty", "actuals", "RetailPrc"])
     if until is not None:
         rows = rows.filter(F.col("Date") <= F.lit(until))
-    return pn.clean_panel(rows.drop("SKU"), ITEM_SPEC), store
+    return pn.clean_panel(rows.drop("SKU").withColumn(ITEM_SPEC.key, F.struct("Store", "Item")), ITEM_SPEC)
 
 
 def forecast_7d_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day forecast with series keyed by item on one store, partial means, sorted by item and date."""
-    rows, _ = _one_store_panel(spark, data_dir, until=_last(FIRST_DATE, SHORT_HORIZON))
+    """Seven-day forecast with series keyed by store and item, partial means, sorted by store, item and date."""
+    rows = _item_panel(spark, data_dir, until=_last(FIRST_DATE, SHORT_HORIZON))
     out = fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, SHORT_HORIZON, spec=ITEM_SPEC)
-    return out.withColumnRenamed("SKU", "Item").orderBy("Item", "Date")
+    return out.select("SKU.Store", "SKU.Item", *[c for c in out.columns if c != "SKU"]).orderBy("Store", "Item", "Date")
 
 
 def score_batch_item_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch scores of the first registered segment on one store, keyed by item, strict means."""
-    rows, _ = _one_store_panel(spark, data_dir)
+    """Batch scores of the first registered segment in all stores, keyed by store and item, strict means."""
     reg = registry(spark, data_dir)
-    rows = rows.filter(F.col("cluster_id") == F.lit(rg.first_segment(reg)))
+    rows = _item_panel(spark, data_dir).filter(F.col("cluster_id") == F.lit(rg.first_segment(reg)))
     featured = feat.feature_grid(rows, STRICT_FEATURES, ITEM_SPEC)
-    return sc.score_passthrough(featured, reg, ["Date", "Item"], STRICT_FEATURES, spec=ITEM_SPEC)
+    return sc.score_passthrough(featured, reg, ["Date", "Store", "Item"], STRICT_FEATURES, spec=ITEM_SPEC)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.apply import union_by_name, union_by_position
 from panelcast.operators.forecast import recursive_forecast
 from panelcast.operators.scoring import score_panel
+from panelcast.plans import forecast_jobs
 from panelcast.sources.formats import convert
 from panelcast.sources.tables import read_table
 from panelcast.spec import PanelSpec
@@ -53,6 +54,18 @@ def test_item_key_on_one_store_panel(spark):
     assert {r["SKU"] for r in b.collect()} == {"A"}
 
 
+def test_item_keyed_jobs_cover_every_store(spark, sf_tiny):
+    names = read_table(spark, sf_tiny, "demand_panel").groupBy("Store", "Item").agg(
+        F.min("SKU").alias("SKU"), F.countDistinct("SKU").alias("n")).filter("n = 1")  # one name for the series
+    for by_sku, by_item, value in (
+            (forecast_jobs.forecast_7d, forecast_jobs.forecast_7d_item_key, "Qty_predicted"),
+            (forecast_jobs.score_first_segment_batch, forecast_jobs.score_batch_item_key, "Qty_PREDICTION")):
+        expected = {(r.Store, r.Item, r.Date): r[value] for r in by_sku(spark, sf_tiny).drop("Item").join(names, "SKU").collect()}
+        found = {(r.Store, r.Item, r.Date): r[value] for r in by_item(spark, sf_tiny).collect()}
+        assert len({store for store, _, _ in expected}) > 1
+        assert {k: found.get(k, "missing") for k in expected} == pytest.approx(expected)
+
+
 def test_linear_scoring_has_no_python(spark):
     panel = panel_rows(spark, {("A", 0): [1.0] * 40})
     reg = registry(spark, [("0", 1.0, ["lag_7", "OnAd"], [0.5, 2.0], [0.0, 0.0])])
