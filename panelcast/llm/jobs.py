@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from panelcast.llm import (
     byte_bpe,
     context_mixing,
+    conversation_trie,
     decontamination,
     jaccard_join,
+    lexical_search,
     pii,
     projection_forest,
     sharding,
+    source_mixing,
     toxicity,
     url_filter,
     warc,
@@ -128,3 +131,23 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = context_mixing.score_texts(_table(spark, data_dir, "documents"), ~_held_out(7, 2))
     return scored.withColumn("held_out", ~F.col("learns")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all sources of documents to target weights, at one and a half times the words there are."""
+    mixed = source_mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def conversation_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix trie of all conversations, each forked off the first of its twenty after zero to three turns."""
+    turns = _table(spark, data_dir, "conversations")
+    conv_id = F.col("conv_id")
+    forks = turns.select("conv_id").distinct().select(
+        "conv_id", (conv_id - conv_id % 20).alias("base_id"), (F.crc32(conv_id.cast("string")) % 4).alias("forked_after"))
+    return conversation_trie.prefix_trie(turns, forks)
