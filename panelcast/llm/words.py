@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text hashed at once; keeps a task's working set near 200 MB.
-SLICE_BYTES = 4 << 20
+# Bytes of text hashed at once; keeps a task's working set near 25 MB.
+SLICE_BYTES = 512 << 10
 
 # Separators: space and the control characters tab to carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
