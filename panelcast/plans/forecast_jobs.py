@@ -7,7 +7,6 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelcast.functions.calendar import forecast_calendar as calendar_frame
 from panelcast.functions.calendar import lead_day
@@ -16,7 +15,8 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
 from panelcast.operators import registry as rg
 from panelcast.operators import scoring as sc
-from panelcast.operators.apply import per_segment_apply as apply_per_series
+from panelcast.operators.apply import SegmentPass
+from panelcast.operators.apply import per_segment_apply as apply_per_segment
 from panelcast.operators.metrics import error_summary
 from panelcast.plans.common import (
     FIRST_DATE, LONG_HORIZON, SHORT_HORIZON, SLICE_DATE, output_folder, panel, registry, settings, write_and_read,
@@ -274,30 +274,32 @@ def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_panel").filter(F.col("cluster_id").isNotNull())
 
 
-SERIES_SUMMARY = T.StructType([
-    T.StructField("cluster_id", T.IntegerType()),
-    T.StructField("SKU", T.StringType()),
-    T.StructField("deployment_id", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("history_mean", T.DoubleType()),
-    T.StructField("last_history_date", T.DateType()),
-])
+def demand_spread(cutoff: dt.date) -> list[SegmentPass]:
+    """A segment's history before ``cutoff``: its size, its mean, and how often the model's usual error is exceeded."""
+    def history(rows: pd.DataFrame) -> pd.Series:
+        return rows.loc[rows["Date"] < cutoff, "Qty"].dropna()
 
+    def size_and_sum(rows: pd.DataFrame, model: dict, before: None) -> tuple[int, float]:
+        values = history(rows)
+        return len(values), float(values.sum())
 
-def summarise_series(rows: pd.DataFrame, model: dict) -> pd.DataFrame:
-    """Example per-series function: history size and mean demand next to the segment's model."""
-    hist = rows[rows["Date"] < FIRST_DATE]
-    mean = hist["Qty"].mean()
-    return pd.DataFrame([{
-        "cluster_id": model["cluster_id"], "SKU": rows["SKU"].iloc[0], "deployment_id": model["deployment_id"],
-        "n_rows": len(rows), "history_mean": None if pd.isna(mean) else float(mean),
-        "last_history_date": hist["Date"].max() if len(hist) else None,
-    }])
+    def outside(rows: pd.DataFrame, model: dict, before: tuple[int, float | None]) -> int:
+        values = history(rows)
+        return int(((values - before[1]).abs() > model["validation_rmse"]).sum()) if len(values) else 0
+
+    return [
+        SegmentPass(size_and_sum, lambda a, b: (a[0] + b[0], a[1] + b[1]),
+                    lambda total, model, before: (total[0], total[1] / total[0] if total[0] else None)),
+        SegmentPass(outside, lambda a, b: a + b, lambda total, model, before: {
+            "cluster_id": model["cluster_id"], "deployment_id": model["deployment_id"], "n_rows": before[0],
+            "mean_qty": before[1], "n_outside": total}),
+    ]
 
 
 def per_segment_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A per-series function (history size and mean) applied across every modelled segment."""
-    return apply_per_series(panel(spark, data_dir), registry(spark, data_dir), summarise_series, SERIES_SUMMARY)
+    """Size, mean and spread of every modelled segment's history, by a function applied to the whole segment."""
+    return apply_per_segment(panel(spark, data_dir), registry(spark, data_dir), demand_spread(FIRST_DATE),
+                             "cluster_id int, deployment_id string, n_rows long, mean_qty double, n_outside long")
 
 
 # --- jobs keyed by store and item ---------------------------------------------------------------
