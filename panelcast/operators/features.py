@@ -33,16 +33,6 @@ def lag_expr(lag: int, spec: PanelSpec = SPEC, order_by: str | None = None) -> C
     return F.lag(F.col(spec.target), lag).over(series_window(spec, order_by))
 
 
-def rolling_mean_expr(lag: int, window: int, mode: str, spec: PanelSpec = SPEC) -> Column:
-    """Mean of ``lag_<lag>`` over ``window`` rows, as one frame on the target itself."""
-    frame = series_window(spec).rowsBetween(-(lag + window - 1), -lag)
-    target = F.col(spec.target)
-    mean = F.avg(target).over(frame)
-    if mode == PARTIAL:
-        return mean
-    return F.when(F.count(target).over(frame) == F.lit(window), mean)
-
-
 def _base_mean_name(window: int) -> str:
     return f"_mean_{window}"
 
@@ -85,23 +75,6 @@ def with_features(df: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spec:
     return staged.select(*own, *cols)
 
 
-def feature_columns(features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC,
-                    only: set[str] | None = None) -> list[Column]:
-    """The features as single-frame window expressions (one frame per mean).
-
-    Equal in value to :func:`with_features`; kept for callers that need plain
-    column expressions inside one ``select``.
-    """
-    cols = [lag_expr(lag, spec).cast("double").alias(lag_name(lag)) for lag in features.lags]
-    cols += [
-        rolling_mean_expr(lag, n, features.mode, spec).cast("double").alias(mean_name(lag, n))
-        for n in features.windows for lag in features.lags
-    ]
-    if only is not None:
-        cols = [c for c, name in zip(cols, features.names) if name in only]
-    return cols
-
-
 def feature_grid(panel: DataFrame, features: FeatureSpec = DEFAULT_FEATURES, spec: PanelSpec = SPEC) -> DataFrame:
     """Add (or replace) the lag and rolling-mean columns on every row of a segment.
 

@@ -34,7 +34,7 @@ from panelcast.operators.features import with_features
 from panelcast.operators.registry import model_columns, usable_registry, used_features
 from panelcast.sources import fs
 from panelcast.spec import (
-    DEFAULT_FEATURES, PARTIAL, STATIC_NUMERIC_COLUMNS, FeatureSpec, PanelSpec, lag_name, mean_name,
+    DEFAULT_FEATURES, PARTIAL, ROW_INPUTS, FeatureSpec, PanelSpec, lag_name, mean_name,
 )
 
 SPEC = PanelSpec()
@@ -86,7 +86,7 @@ def _feature_values(ys: Column, row: Column, names: list[str], features: Feature
         for lag in features.lags:
             if mean_name(lag, window) in names:
                 values[mean_name(lag, window)] = _window_mean(ys, n, lag, window, features.mode)
-    for col in STATIC_NUMERIC_COLUMNS:
+    for col in ROW_INPUTS:
         if col in names:
             values[col] = row[col]
     return values
@@ -121,7 +121,7 @@ def recursive_forecast(panel: DataFrame, registry: DataFrame, first_date: dt.dat
     is_h = F.col(spec.date) >= F.lit(first_date)
     rows = _trim_history(_modelled_rows(panel, models, last_date, spec), first_date, features.lookback, spec)
 
-    statics = [c for c in STATIC_NUMERIC_COLUMNS if c in names]
+    statics = [c for c in ROW_INPUTS if c in names]
     hist = F.struct(F.col(spec.date).alias("d"), F.col(spec.target).cast("double").alias("y"))
     hz = F.struct(F.col(spec.date).alias("d"), F.col(spec.actuals).cast("double").alias("a"), *statics)
     series = (
@@ -146,10 +146,6 @@ def recursive_forecast(panel: DataFrame, registry: DataFrame, first_date: dt.dat
     )
 
 
-def empty_forecast(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FORECAST_SCHEMA)
-
-
 # --- block loop -------------------------------------------------------------------------------
 
 FeatureHook = Callable[[DataFrame], DataFrame]

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.linear import dense_impute, dense_weights
-from panelcast.spec import DEFAULT_FEATURES, PANEL_COLUMNS, STATIC_NUMERIC_COLUMNS, FeatureSpec
+from panelcast.spec import DEFAULT_FEATURES, ENCODED_COLUMNS, PANEL_COLUMNS, ROW_INPUTS, FeatureSpec
 
 
 class RegistryError(ValueError):
@@ -26,7 +25,7 @@ def segment_as_int(column: str | Column) -> Column:
 
 def model_columns(features: FeatureSpec = DEFAULT_FEATURES) -> list[str]:
     """Numeric columns a linear model may use, in densified order."""
-    return features.names + list(STATIC_NUMERIC_COLUMNS)
+    return features.names + list(ROW_INPUTS)
 
 
 def registry_issues(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
@@ -37,7 +36,7 @@ def registry_issues(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURE
     impute are null or of different lengths), ``bad_feature`` (a name that is
     neither a feature nor a panel column).
     """
-    allowed = F.array(*[F.lit(n) for n in features.names + list(PANEL_COLUMNS)])
+    allowed = F.array(*[F.lit(n) for n in features.names + list(PANEL_COLUMNS + ENCODED_COLUMNS)])
     seg = segment_as_int("cluster_id")
     counted = registry.select("id", "cluster_id", seg.alias("_seg"), "features", "weights", "impute").withColumn(
         "_dups", F.count(F.lit(1)).over(Window.partitionBy("_seg")))
@@ -79,15 +78,6 @@ def usable_registry(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURE
     return registry.withColumn("cluster_id", segment_as_int("cluster_id")).filter(F.col("cluster_id").isNotNull())
 
 
-def dense_registry(registry: DataFrame, features: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """Usable registry with weights and imputes densified over :func:`model_columns`."""
-    names = model_columns(features)
-    return usable_registry(registry, features).select(
-        "cluster_id", "id", "deployment_id", "intercept",
-        dense_weights(names).alias("_w"), dense_impute(names).alias("_imp"),
-    )
-
-
 def used_features(registry: DataFrame) -> set[str]:
     """Names any registered model uses (bounded by the candidate column list)."""
     return {r[0] for r in registry.select(F.explode("features")).distinct().collect() if r[0] is not None}

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,22 +157,23 @@ def weighted_gram(rows: DataFrame, xs: list[Column], z: Column, w: Column) -> Da
                         F.array(*[x.cast("double") for x in xs]).alias("_x"), z.cast("double").alias("_z"),
                         w.cast("double").alias("_w"))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for (g, k), part in batch.groupby([GROUP, FOLD]):
-                x = np.vstack(part["_x"].to_numpy()).astype(float)
-                zz = part["_z"].to_numpy(dtype=float)
-                ww = part["_w"].to_numpy(dtype=float)
-                wx = x * ww[:, None]
-                vec = np.concatenate([[ww.sum(), (ww * zz).sum(), float(len(part))], wx.sum(axis=0),
-                                      (wx * zz[:, None]).sum(axis=0), (x.T @ wx)[iu]])
-                key = (int(g), int(k))
+            x = batch["_x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, p)
+            z, w = (batch[c].to_numpy(zero_copy_only=False) for c in ("_z", "_w"))
+            keys, at = np.unique(np.column_stack([batch[GROUP], batch[FOLD]]), axis=0, return_inverse=True)
+            for k, key in enumerate(map(tuple, keys.tolist())):
+                own = at == k
+                xs, zs, ws = x[own], z[own], w[own]
+                wx = xs * ws[:, None]
+                vec = np.concatenate([[ws.sum(), (ws * zs).sum(), float(len(xs))], wx.sum(axis=0), zs @ wx, (xs.T @ wx)[iu]])
                 acc[key] = acc[key] + vec if key in acc else vec
-        yield pd.DataFrame({GROUP: [k[0] for k in acc], FOLD: [k[1] for k in acc],
-                            "s": [v.tolist() for v in acc.values()]})
+        yield pa.RecordBatch.from_arrays([
+            pa.array([k[0] for k in acc], pa.int32()), pa.array([k[1] for k in acc], pa.int32()),
+            pa.array(list(acc.values()), pa.list_(pa.float64()))], [GROUP, FOLD, "s"])
 
-    partials = frame.mapInPandas(partial, GRAM_SCHEMA)
+    partials = frame.mapInArrow(partial, GRAM_SCHEMA)
     cells = partials.select(GROUP, FOLD, F.posexplode("s").alias("pos", "v"))
     summed = cells.groupBy(GROUP, FOLD, "pos").agg(F.sum("v").alias("v"))
     packed = summed.groupBy(GROUP, FOLD).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_s"))
@@ -232,16 +234,17 @@ def ridge_fit(folded: DataFrame, stats: DataFrame, l2: float = 1.0,
     return solve_gram(gram, len(features), l2)
 
 
-def ridge_weights(coefs: DataFrame, stats: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
+def ridge_weights(coefs: DataFrame, stats: DataFrame, features: list[str] = NUMERIC_FEATURES,
+                  labels: list[str] | None = None) -> DataFrame:
     """Raw-feature model per group and fold: ``intercept``, dense ``_w`` and ``_imp`` arrays.
 
-    ``_imp`` holds the training means that replace null features.
+    ``_imp`` holds the training means that replace null features. Columns named in ``labels`` are kept.
     """
     means = F.array(*[F.col(f"m_{c}") for c in features])
     joined = coefs.join(stats.select(GROUP, FOLD, means.alias("_imp")), [GROUP, FOLD])
     shift = F.aggregate(F.arrays_zip("beta", "_imp"), F.lit(0.0),
                         lambda acc, z: acc + z["beta"] * F.coalesce(z["_imp"], F.lit(0.0)))
-    return joined.select(GROUP, FOLD, (F.col("b0") - shift).alias("intercept"), F.col("beta").alias("_w"), "_imp")
+    return joined.select(GROUP, FOLD, *(labels or []), (F.col("b0") - shift).alias("intercept"), F.col("beta").alias("_w"), "_imp")
 
 
 def ridge_table(weights: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -430,17 +433,39 @@ def gbt_fold_rmse(spark: SparkSession, folded: DataFrame, stats: DataFrame, max_
 
 # --- publishing -----------------------------------------------------------------------------
 
-def refit_rows(fitted: Fitted, recommended: DataFrame) -> DataFrame:
+def with_fallback(recommended: DataFrame, fitted: Fitted) -> DataFrame:
+    """Give groups without a recommendation the mean of all their rows, without a score.
+
+    Their history is too short for a fold with both training and validation rows.
+    """
+    groups = fitted.stats.filter(F.col(FOLD) == ALL_ROWS_FOLD).select(GROUP)
+    return groups.join(recommended, GROUP, "left").withColumn("candidate", F.coalesce("candidate", F.lit("mean")))
+
+
+def refit_rows(fitted: Fitted, recommended: DataFrame, inputs=None) -> DataFrame:
     """The recommended candidate of each group, refit on all rows, as a linear model.
 
     Every linear candidate is an intercept plus weighted features with
     imputation values: ``mean`` has no feature, ``naive7`` is ``lag_7`` with
     weight 1 (the mean where it is null), ``ols1`` its line (the fitted mean
-    where ``lag_7`` is null), ``ridge`` the 30 features.
+    where ``lag_7`` is null), ``ridge`` the 30 features. ``inputs`` adds the
+    candidate ``ridge_all``, which also knows item, store, category and date
+    (:class:`panelcast.operators.inputs.InputModels`).
     """
     full = fitted.stats.filter(F.col(FOLD) == ALL_ROWS_FOLD).join(
         fitted.ridge.filter(F.col(FOLD) == ALL_ROWS_FOLD).drop(FOLD), GROUP, "left")
     rec = recommended.join(full, GROUP, "inner")
+    # Names, intercept, weights and imputes of candidates that are ridge models.
+    ridges = {"ridge": (NUMERIC_FEATURES, "intercept", "_w", "_imp")}
+    if inputs is not None:
+        own = inputs.weights.filter(F.col(FOLD) == ALL_ROWS_FOLD)
+        rec = rec.join(own.select(GROUP, *[F.col(c).alias(f"{c}_all") for c in ("intercept", "_w", "_imp")]), GROUP, "left")
+        ridges["ridge_all"] = (inputs.inputs, "intercept_all", "_w_all", "_imp_all")
+
+    def of_ridge(k: int) -> Column:
+        return F.coalesce(*[F.when(F.col("candidate") == name, F.array(*map(F.lit, v[k])) if k == 0 else F.col(v[k]))
+                            for name, v in ridges.items()])
+
     slope = F.when(F.col("var_lag7") > 0, F.col("cov_lag7") / F.col("var_lag7")).otherwise(F.lit(0.0))
     cand = F.col("candidate")
     empty_s, empty_d = F.array().cast("array<string>"), F.array().cast("array<double>")
@@ -449,24 +474,29 @@ def refit_rows(fitted: Fitted, recommended: DataFrame) -> DataFrame:
         GROUP, "candidate", "score", "n_train",
         F.when(cand == "mean", F.col("mean_qty")).when(cand == "naive7", F.lit(0.0))
          .when(cand == "ols1", F.col("mean_qty_lag7") - slope * F.col("mean_lag7"))
-         .otherwise(F.col("intercept")).alias("intercept"),
+         .otherwise(of_ridge(1)).alias("intercept"),
         F.when(cand == "mean", empty_s).when(cand.isin("naive7", "ols1"), lag7)
-         .otherwise(F.array(*[F.lit(c) for c in NUMERIC_FEATURES])).alias("features"),
+         .otherwise(of_ridge(0)).alias("features"),
         F.when(cand == "mean", empty_d).when(cand == "naive7", F.array(F.lit(1.0)))
-         .when(cand == "ols1", F.array(slope)).otherwise(F.col("_w")).alias("weights"),
+         .when(cand == "ols1", F.array(slope)).otherwise(of_ridge(2)).alias("weights"),
         F.when(cand == "mean", empty_d).when(cand == "naive7", F.array(F.col("mean_qty")))
-         .when(cand == "ols1", F.array(F.col("mean_lag7"))).otherwise(F.col("_imp")).alias("impute"),
+         .when(cand == "ols1", F.array(F.col("mean_lag7"))).otherwise(of_ridge(3)).alias("impute"),
     )
 
 
 def registry_rows(models: DataFrame, models_dir: str, name: str = "demand_forecast") -> DataFrame:
     """Registry rows in the stored registry layout, with stable content-derived ids.
 
-    The ids hash the segment, candidate, training row count and rounded score,
-    so rerunning on the same input gives the same ids.
+    The ids hash the segment, candidate, training row count, score and
+    coefficients, the numbers rounded to 6 decimals, so rerunning on the same
+    input gives the same ids, and other coefficients give others.
     """
+    def rounded(column: str) -> Column:
+        return F.transform(column, lambda v: F.format_string("%.6f", v + F.lit(0.0)))
+
     content = F.concat_ws("|", F.coalesce(F.col(GROUP).cast("string"), F.lit("all")), F.col("candidate"),
-                          F.col("n_train").cast("string"), F.format_string("%.6f", F.col("score")))
+                          F.col("n_train").cast("string"), F.format_string("%.6f", F.col("score")),
+                          F.format_string("%.6f", F.col("intercept")), "features", rounded("weights"), rounded("impute"))
 
     def digest(kind: str):
         return F.substring(F.sha2(F.concat_ws("|", F.lit(kind), content), 256), 1, 24)

@@ -78,11 +78,6 @@ def feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_grid(panel(spark, data_dir))
 
 
-def feature_grid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature grid with strict rolling means."""
-    return feat.feature_grid(panel(spark, data_dir), DEFAULT_FEATURES.with_mode(STRICT))
-
-
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date-ordered lags of the target at 3, 7, 14 and 28 rows per series."""
     return feat.lag_features(panel(spark, data_dir))

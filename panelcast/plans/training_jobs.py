@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.operators import training as tr
+from panelcast.operators.inputs import INPUT_GROUPS, InputModels, with_category_means
 from panelcast.operators.registry import segment_as_int
 from panelcast.plans.common import FIRST_DATE, SHORT_HORIZON, modelling_rows, output_folder, panel, settings
 from panelcast.session import reliable_checkpoint
 from panelcast.sources.formats import publish_version, read_version
 from panelcast.sources.settings import settings_dict, setting_int
 from panelcast.sources.tables import read_table
+from panelcast.spec import CATEGORIES
 
 GROUP, FOLD = tr.GROUP, tr.FOLD
 
@@ -98,19 +100,33 @@ def _write_registry(reg: DataFrame, folder: str) -> DataFrame:
     return written
 
 
+def _best_models(folded: DataFrame, folder: str, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
+    """Refit the best candidate of every group, those with item, store, category and date among them.
+
+    The category means that ``ridge_all`` models need for scoring are written beside the models.
+    """
+    fitted, inputs = tr.Fitted(folded), InputModels(folded, categories=categories)
+    inputs.means.filter(F.col(FOLD) == tr.ALL_ROWS_FOLD).drop(FOLD).withColumnRenamed(GROUP, "cluster_id").write.parquet(
+        f"{folder}/category_means")
+    every = fitted.leaderboard().unionByName(
+        inputs.errors().withColumn("candidate", F.lit("ridge_all")).drop("left_out"))
+    return tr.refit_rows(fitted, tr.with_fallback(tr.recommend(every), fitted), inputs)
+
+
+def _train(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Train and register one model per segment; the run settings give the number and length of backtests."""
+    values = settings_dict(settings(spark, data_dir))
+    folded = _folded(spark, data_dir, setting_int(values, "backtests", 2), setting_int(values, "validation_days", 28))
+    return _write_registry(tr.registry_rows(_best_models(folded, folder), f"{folder}/models"), folder)
+
+
 def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: settings, segments, backtests, candidate search, refit, registry and models.
 
     Validation length and number of backtests come from the run settings
     (``validation_days``, ``backtests``) when present.
     """
-    values = settings_dict(settings(spark, data_dir))
-    n_folds = setting_int(values, "backtests", 2)
-    days = setting_int(values, "validation_days", 28)
-    folder = output_folder(spark, "train_segment_models")
-    fitted = tr.Fitted(_folded(spark, data_dir, n_folds, days))
-    models = tr.refit_rows(fitted, tr.recommend(fitted.leaderboard()))
-    reg = _write_registry(tr.registry_rows(models, f"{folder}/models"), folder)
+    reg = _train(spark, data_dir, output_folder(spark, "train_segment_models"))
     return reg.select("id", "project_id", "deployment_id", "url", F.col("cluster_id").cast("int"), "model_type",
                       "validation_rmse")
 
@@ -118,15 +134,20 @@ def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unsegmented model over all rows, validated on a hash-chosen fifth of them."""
     rows = modelling_rows(spark, data_dir).filter(F.col("Qty").isNotNull()).withColumn(GROUP, F.lit(0))
-    fitted = tr.Fitted(tr.hash_split(rows))
-    board = fitted.leaderboard()
-    models = tr.refit_rows(fitted, tr.recommend(board))
     folder = output_folder(spark, "train_global")
+    models = _best_models(reliable_checkpoint(tr.hash_split(rows)), folder, (*CATEGORIES, "cluster_id"))
     reg = tr.registry_rows(models.withColumn(GROUP, F.lit(None).cast("int")), f"{folder}/models")
     return _write_registry(reg, folder).select("id", "project_id", "deployment_id", "url", F.col("cluster_id").cast("int"),
                           "model_type", "validation_rmse")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error per segment with all inputs and without each group of them: what a group adds."""
+    folded = _folded(spark, data_dir).filter(F.col(FOLD) >= 0)
+    errors = InputModels(folded, {"none": [], **INPUT_GROUPS}).errors()
+    return _as_segment(errors.groupBy(GROUP, "left_out").agg(F.avg("rmse").alias("rmse")))
+
+
 def planted_signal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training finds the planted demand rule: chosen candidate, OnAd weight and scores."""
     fitted = _fitted(spark, data_dir)
@@ -160,10 +181,10 @@ def gbt_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_then_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train per-segment models, then forecast the panel 7 days ahead with the new registry."""
     folder = output_folder(spark, "train_then_forecast")
-    fitted = _fitted(spark, data_dir)
-    models = tr.refit_rows(fitted, tr.recommend(fitted.leaderboard()))
-    reg = _write_registry(tr.registry_rows(models, f"{folder}/models"), folder)
-    out = fc.recursive_forecast(panel(spark, data_dir), reg, FIRST_DATE, SHORT_HORIZON)
+    reg = _train(spark, data_dir, folder)
+    means = spark.read.parquet(f"{folder}/category_means")
+    rows = with_category_means(panel(spark, data_dir), means, ["cluster_id"])
+    out = fc.recursive_forecast(rows, reg, FIRST_DATE, SHORT_HORIZON)
     out.write.parquet(f"{folder}/forecast")
     return spark.read.parquet(f"{folder}/forecast").orderBy("SKU", "Date")
 

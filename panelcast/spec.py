@@ -7,6 +7,9 @@ from dataclasses import dataclass
 # Promotion flags carried by every panel row, 0/1 integers.
 FLAG_COLUMNS = ("OnAd", "FrontPg", "Display", "onD5X", "onBXG", "onMega", "onMB", "onDC", "onFFD")
 
+# Columns that name what a series sells and where; models see the mean target of each value.
+CATEGORIES = ("Item", "Store", "Cat")
+
 # Panel columns in their stored order.
 PANEL_COLUMNS = (
     "SKU", "Item", "Store", "Cat", "Date", "Qty", "actuals", "cluster_id", "RetailPrc",
@@ -93,8 +96,20 @@ def mean_name(lag: int, window: int) -> str:
     return f"rmean_{lag}_{window}"
 
 
+def category_mean(column: str) -> str:
+    return f"{column}_mean"
+
+
+DATE_DAYS = "Date_days"
+
 DEFAULT_FEATURES = FeatureSpec()
 
 # Numeric panel columns a linear model may use besides the target features. The target is not one:
 # forecast days have none.
 STATIC_NUMERIC_COLUMNS = ("RetailPrc",) + FLAG_COLUMNS + ("Store", "actuals", "cluster_id")
+
+# Inputs that exist once a model's category means are joined to the panel.
+ENCODED_COLUMNS = (DATE_DAYS,) + tuple(category_mean(c) for c in CATEGORIES)
+
+# All inputs that a panel row carries itself, besides those built from the target's history.
+ROW_INPUTS = STATIC_NUMERIC_COLUMNS + ENCODED_COLUMNS

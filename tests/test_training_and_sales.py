@@ -157,7 +157,7 @@ def test_global_model_is_saved(spark, sf_small):
 
     (row,) = training_jobs.train_global_model(spark, sf_small).collect()
     (model,) = load_saved_model(spark, row["url"]).collect()
-    assert row["cluster_id"] is None and model["id"] == row["id"] and row["model_type"] == "ridge"
+    assert row["cluster_id"] is None and model["id"] == row["id"] and row["model_type"] == "ridge_all"
     assert len(model["features"]) == len(model["weights"]) == len(model["impute"])
 
 
