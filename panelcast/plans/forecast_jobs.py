@@ -15,13 +15,18 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
 from panelcast.operators import registry as rg
 from panelcast.operators import scoring as sc
-from panelcast.operators.apply import SegmentPass
+from panelcast.operators.apply import SegmentPass, union_by_name, union_by_position
 from panelcast.operators.apply import per_segment_apply as apply_per_segment
 from panelcast.operators.metrics import error_summary
+from panelcast.operators.ranks import exact_quantiles
+from panelcast.operators.sales import daily_sales
 from panelcast.plans.common import (
     FIRST_DATE, LONG_HORIZON, SHORT_HORIZON, SLICE_DATE, output_folder, panel, registry, settings, write_and_read,
 )
+from panelcast.session import table_folder
+from panelcast.sources import fs
 from panelcast.sources.csv_io import latest_predictions, parse_prediction_files
+from panelcast.sources.formats import committed_versions, publish_version, read_version
 from panelcast.sources.settings import setting_date, setting_int, settings_dict
 from panelcast.sources.tables import read_table, with_nan_as_null
 from panelcast.spec import DEFAULT_FEATURES, STRICT, PanelSpec
@@ -147,32 +152,35 @@ def forecast_all_segments_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run writes a new version of the forecast table; readers take the
     latest committed version, so a rerun replaces the previous run.
     """
-    from panelcast.sources.formats import publish_version, read_version
-
     values = settings_dict(settings(spark, data_dir))
     first = setting_date(values, "first_date", FIRST_DATE)
     horizon = setting_int(values, "horizon", SHORT_HORIZON)
     out = fc.recursive_forecast(panel(spark, data_dir, until=_last(first, horizon)), registry(spark, data_dir),
                                 first, horizon)
-    table = f"{output_folder(spark, 'scheduled')}/forecast_output"
+    table = table_folder(spark, "forecast_all_segments")
     publish_version(out, table)
     return read_version(spark, table).orderBy("SKU", "Date")
 
 
-def forecast_restart_resume(spark: SparkSession, data_dir: str, stop_after_block: int = 4) -> DataFrame:
-    """The 28-day strict forecast run as a restartable job.
+def forecast_restart_resume(spark: SparkSession, data_dir: str, stop_after_day: int | None = None) -> DataFrame | None:
+    """The 28-day strict forecast as a job that goes on where an earlier, interrupted one stopped.
 
-    The first attempt stops after ``stop_after_block`` finished blocks (as an
-    interrupted run would); the second attempt finds the persisted state,
-    continues from there, and writes the forecast table once at the end.
+    Every finished day is saved in a folder that depends on the input files
+    only, so any later session finds it. A job started again after completion
+    changes nothing. The forecast table is written once, at the end.
+    ``stop_after_day`` (0 is the first) ends the job early and returns None.
     """
-    folder = output_folder(spark, "forecast_resume")
-    state = f"{folder}/state"
-    pnl, reg = panel(spark, data_dir), registry(spark, data_dir)
-    fc.recursive_forecast_stepwise(spark, pnl, reg, FIRST_DATE, LONG_HORIZON, state, STRICT_FEATURES,
-                                   stop_after_block=stop_after_block)
-    done = fc.recursive_forecast_stepwise(spark, pnl, reg, FIRST_DATE, LONG_HORIZON, state, STRICT_FEATURES)
-    return write_and_read(done, f"{folder}/forecast")
+    stored = [read_table(spark, data_dir, name) for name in ("demand_panel", "model_deployments")]
+    state = table_folder(spark, f"forecast_days/{fs.fingerprint(spark, [p for df in stored for p in df.inputFiles()])}")
+    done = fc.recursive_forecast_stepwise(
+        spark, panel(spark, data_dir), registry(spark, data_dir), FIRST_DATE, LONG_HORIZON, state, STRICT_FEATURES,
+        block_days=1, stop_after_block=stop_after_day)
+    if done is None:
+        return None
+    table = f"{state}-forecast"
+    if not committed_versions(spark, table):
+        publish_version(done, table)
+    return read_version(spark, table)
 
 
 def forecast_segment_overwrite(spark: SparkSession, data_dir: str, segments: tuple[int, ...] = (0,)) -> DataFrame:
@@ -258,20 +266,105 @@ def recursive_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.d
                        horizon: int = LONG_HORIZON) -> DataFrame:
     """Recursive 28-day backtest over the last history days, with the error of a naive lag-7 forecast beside it."""
     history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
-    fcst = fc.recursive_forecast(history, registry(spark, data_dir), first, horizon)
-    stored = feat.lag_features(history).select("SKU", "Date", "cluster_id", "Qty", "lag_7")
-    joined = fcst.join(stored, ["SKU", "Date", "cluster_id"], "inner").filter(F.col("Qty").isNotNull())
+    scored = backtest_rows(history, registry(spark, data_dir), first, horizon)
     err = F.col("Qty_predicted") - F.col("Qty")
-    return joined.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(F.col("lag_7") - F.col("Qty"))).alias("naive_mae"))
+    errors = scored.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    naive = feat.lag_features(history).filter(F.col("Date").between(first, _last(first, horizon))).groupBy("cluster_id").agg(
+        F.avg(F.abs(F.col("lag_7") - F.col("Qty"))).alias("naive_mae"))
+    return errors.join(naive, "cluster_id", "left")
+
+
+def backtest_rows(history: DataFrame, models: DataFrame, first: dt.date, horizon: int) -> DataFrame:
+    """Rows of ``horizon`` known days with their stored Qty and what a recursive forecast would have said."""
+    # The forecast never reads targets from ``first`` on, so the stored ones pass through it as actuals.
+    out = fc.recursive_forecast(history.withColumn("actuals", F.col("Qty")), models, first, horizon)
+    return out.withColumnRenamed("Qty_actuals", "Qty").filter("Qty is not null")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, first_backtest: dt.date = dt.date(2018, 9, 3)) -> DataFrame:
+    """The 28-day forecast with an 80 % range from the errors of the same models, segment and lead day in a backtest."""
+    models = registry(spark, data_dir)
+    history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
+    errors = backtest_rows(history, models, first_backtest, LONG_HORIZON).select(
+        "cluster_id", lead_day(F.col("Date"), first_backtest).alias("lead"), (F.col("Qty") - F.col("Qty_predicted")).alias("error"))
+    ranges = exact_quantiles(errors, ["cluster_id", "lead"], "error", {"p10": 0.1, "p90": 0.9})
+    rows = panel(spark, data_dir, until=_last(FIRST_DATE, LONG_HORIZON))
+    out = fc.recursive_forecast(rows, models, FIRST_DATE, LONG_HORIZON).withColumn("lead", lead_day(F.col("Date"), FIRST_DATE))
+    return out.join(ranges, ["cluster_id", "lead"], "left").select(
+        "SKU", "Date", "cluster_id", "lead", "Qty_predicted", (F.col("Qty_predicted") + F.col("p10")).alias("lower"),
+        (F.col("Qty_predicted") + F.col("p90")).alias("upper"))
+
+
+def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly totals of the 28-day forecast: over everything, per store, and per item over all stores."""
+    rows = panel(spark, data_dir, until=_last(FIRST_DATE, LONG_HORIZON))
+    out = fc.recursive_forecast(rows, registry(spark, data_dir), FIRST_DATE, LONG_HORIZON, STRICT_FEATURES)
+    places = rows.filter(F.col("Date") >= F.lit(FIRST_DATE)).select("SKU", "Date", "Store", "Item")
+    week = F.floor((lead_day(F.col("Date"), FIRST_DATE) - 1) / 7).cast("int") + 1
+    # One row per series and week first: the levels then add up and count those.
+    series = out.join(places, ["SKU", "Date"]).groupBy(week.alias("week"), "Store", "Item", "SKU").agg(
+        F.sum("Qty_predicted").alias("Qty_predicted"))
+    levels = series.groupingSets([["week"], ["week", "Store"], ["week", "Item"]], "week", "Store", "Item").agg(
+        F.grouping_id().alias("left_out"), F.sum("Qty_predicted").alias("Qty_predicted"), F.count_distinct("SKU").alias("n_series"))
+    # grouping_id has a bit for each of week, Store and Item that a level leaves out.
+    level = F.element_at(F.create_map(F.lit(3), F.lit("total"), F.lit(1), F.lit("store"), F.lit(2), F.lit("item")),
+                         F.col("left_out").cast("int"))
+    return levels.select(level.alias("level"), "week", "Store", "Item", "Qty_predicted", "n_series")
+
+
+def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales history and the seven days forecast after it in one table, columns matched by position."""
+    history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1)).select("SKU", "Date", "Qty", "cluster_id")
+    coming = forecast_7d(spark, data_dir).select("SKU", "Date", "Qty_predicted", "cluster_id")
+    return union_by_position([history, coming])
+
+
+def next_cycle_panel(panel: DataFrame, daily: DataFrame, first: dt.date, last: dt.date, horizon: int) -> DataFrame:
+    """Turn a finished forecast window into history, and add the rows of the next one.
+
+    From ``first`` to ``last`` the target becomes the day's sales, 0 without
+    any. Every series with a row and a segment on ``last`` gets one row for
+    each of the ``horizon`` days after it; everything but key, date and segment
+    is null there.
+    """
+    sold = daily.select("SKU", "Date", F.col("qty").alias("_sold"))
+    known = panel.filter(F.col("Date") <= F.lit(last)).join(sold, ["SKU", "Date"], "left").withColumn(
+        "Qty", F.when(F.col("Date") >= F.lit(first), F.coalesce("_sold", F.lit(0.0))).otherwise(F.col("Qty")))
+    days = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))
+    coming = panel.filter((F.col("Date") == F.lit(last)) & F.col("cluster_id").isNotNull()).select(
+        "SKU", "cluster_id", F.explode(days).alias("Date"))
+    return union_by_name([known.select(panel.columns), coming])
+
+
+def forecast_next_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the sales of the last window into the history and forecast the seven days after it.
+
+    The result becomes the new version of the table that the setting
+    ``output_table`` names; readers of that name see the latest complete one.
+    """
+    last = _last(FIRST_DATE, LONG_HORIZON)
+    daily = daily_sales(read_table(spark, data_dir, "pos_lines"))
+    rows = next_cycle_panel(panel(spark, data_dir, until=last), daily, FIRST_DATE, last, SHORT_HORIZON)
+    out = fc.recursive_forecast(rows, registry(spark, data_dir), last + dt.timedelta(days=1), SHORT_HORIZON)
+    name = settings_dict(settings(spark, data_dir)).get("output_table") or "forecast_next_cycle"
+    table = table_folder(spark, name.strip())
+    publish_version(out.select("SKU", "Date", "Qty_predicted", "cluster_id", "deployment_id"), table)
+    return read_version(spark, table)
 
 
 # --- per-segment work ---------------------------------------------------------------------------
 
 def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of all segments, in one scan however many segments there are."""
-    return read_table(spark, data_dir, "demand_panel").filter(F.col("cluster_id").isNotNull())
+    """One table of the stored rows of all segments, gathered by column name from a table per segment.
+
+    The rows are first written with one folder per segment, in one pass however
+    many there are; the parts are read back together, matched by name.
+    """
+    rows = read_table(spark, data_dir, "demand_panel").filter(F.col("cluster_id").isNotNull())
+    folder = f"{output_folder(spark, 'segments')}/rows"
+    rows.write.partitionBy("cluster_id").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def demand_spread(cutoff: dt.date) -> list[SegmentPass]:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
 from panelcast.operators import panel as pn
+from panelcast.operators.ranks import distribution_distance
+from panelcast.operators.training import training_rows
 from panelcast.plans.common import FIRST_DATE, LONG_HORIZON, SLICE_DATE, output_folder, panel
-from panelcast.sources.tables import read_panel, read_table
-from panelcast.spec import DEFAULT_FEATURES, STRICT
+from panelcast.sources.tables import read_modelling_rows, read_panel, read_table, with_nan_as_null
+from panelcast.spec import DEFAULT_FEATURES, FLAG_COLUMNS, STRICT
 
 TRAINING_COLUMNS = [
     "RetailPrc", "Item", "Qty", "OnAd", "FrontPg", "Display", "onD5X", "onBXG", "onMega", "onMB", "onDC", "onFFD",
@@ -94,15 +96,13 @@ def rolling_mean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags following the stored row order (file order), not the date.
+    """Lags of every delivered row in the order of delivery, not of the date; rows delivered twice count once.
 
-    The row order is captured at scan time as ``row_order``; rows of a series
-    keep their relative order in the files.
+    The order is the delivery number that each row carries, so it does not depend on how the rows are stored.
     """
-    raw = read_panel(spark, data_dir).filter(F.col("SKU").isNotNull())
-    ordered = raw.withColumn("row_order", F.monotonically_increasing_id())
-    out = feat.lag_by_order(ordered, "row_order")
-    return out.select("SKU", "Date", "cluster_id", "row_order", *DEFAULT_FEATURES.lag_names)
+    rows = with_nan_as_null(read_table(spark, data_dir, "delivered_rows")).dropDuplicates()
+    out = feat.lag_by_order(rows, "row_no")
+    return out.select("SKU", "Date", "cluster_id", "row_no", "Qty", *DEFAULT_FEATURES.lag_names)
 
 
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,18 @@ def segment_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.segment_changes(panel(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the models' inputs of the last four weeks differ from those they learned from, per segment and feature."""
+    inputs = ["RetailPrc", *FLAG_COLUMNS, *DEFAULT_FEATURES.names]
+    learned = training_rows(read_modelling_rows(spark, data_dir), FIRST_DATE)
+    history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
+    recent = feat.feature_grid(history).filter(F.col("Date") >= F.lit(FIRST_DATE - dt.timedelta(days=LONG_HORIZON)))
+    rounded = [F.round(F.col(c).cast("double"), 6).alias(c) for c in inputs]
+    found = distribution_distance(learned.select("cluster_id", *rounded), recent.select("cluster_id", *rounded),
+                                  ["cluster_id"], inputs)
+    return found.withColumnsRenamed({"null_first": "null_train", "null_second": "null_recent"})
+
+
 def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null segments of the modelling rows."""
     rows = read_table(spark, data_dir, "modelling_rows").select("cluster_id")

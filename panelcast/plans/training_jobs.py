@@ -10,7 +10,7 @@ from panelcast.operators import training as tr
 from panelcast.operators.inputs import INPUT_GROUPS, InputModels, with_category_means
 from panelcast.operators.registry import segment_as_int
 from panelcast.plans.common import FIRST_DATE, SHORT_HORIZON, modelling_rows, output_folder, panel, settings
-from panelcast.session import reliable_checkpoint
+from panelcast.session import reliable_checkpoint, table_folder
 from panelcast.sources.formats import publish_version, read_version
 from panelcast.sources.settings import settings_dict, setting_int
 from panelcast.sources.tables import read_table
@@ -197,7 +197,7 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Merging the same new rows again gives the same table.
     """
     folder = output_folder(spark, "registry_upsert")
-    table = f"{folder}/merged_registry"
+    table = table_folder(spark, "model_registry")
     publish_version(read_table(spark, data_dir, "model_deployments"), table)
     new = _write_registry(_published(spark, data_dir, folder), folder)
     publish_version(merge_registry(read_version(spark, table), new), table)

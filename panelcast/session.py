@@ -61,6 +61,17 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/panelcast/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Folder of the table ``name``, the same in every session that uses the same ``spark.checkpoint.dir``.
+
+    Spark gives each session a folder of its own below the configured one; tables lie beside those.
+    """
+    own = checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None) or own.rpartition("/")[0]
+    return f"{shared.rstrip('/')}/panelcast-tables/{name}"
+
+
 def reliable_checkpoint(df):
     """Write a reused frame as a table in the shared checkpoint folder and read it back.
 

@@ -97,6 +97,13 @@ def _typed(lines: DataFrame) -> DataFrame:
                         ok.alias("_ok"))
 
 
+def parse_numbered_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`parse_prediction_files`, with each row's ``line_no``; also for streams."""
+    typed = _typed(_parse_lines(files)).withColumn("line_no", F.col("_line_no") + 2)
+    return (typed.filter("_ok").select(*PARSED_SCHEMA.fieldNames(), "line_no"),
+            typed.filter(~F.col("_ok")).select("file_id", "line_no", F.col("_line").alias("line")))
+
+
 def parse_prediction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split CSV bodies into typed prediction rows and quarantined lines.
 
@@ -106,11 +113,8 @@ def parse_prediction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     (wrong field count, missing header column, bad date or number) with their
     file id, line number and text.
     """
-    typed = _typed(_parse_lines(files))
-    rows = typed.filter("_ok").select(*PARSED_SCHEMA.fieldNames())
-    bad = typed.filter(~F.col("_ok")).select("file_id", (F.col("_line_no") + 2).alias("line_no"),
-                                             F.col("_line").alias("line"))
-    return rows, bad
+    rows, bad = parse_numbered_lines(files)
+    return rows.drop("line_no"), bad
 
 
 def latest_predictions(rows: DataFrame) -> DataFrame:

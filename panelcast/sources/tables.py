@@ -89,7 +89,16 @@ POS_SCHEMA = T.StructType([
     T.StructField("unit_price", T.DoubleType()),
 ])
 
+DELIVERED_SCHEMA = T.StructType([
+    T.StructField("row_no", T.LongType()),
+    T.StructField("SKU", T.StringType()),
+    T.StructField("Date", T.DateType()),
+    T.StructField("Qty", T.DoubleType()),
+    T.StructField("cluster_id", T.IntegerType()),
+])
+
 SCHEMAS = {
+    "delivered_rows": DELIVERED_SCHEMA,
     "demand_panel": PANEL_SCHEMA,
     "modelling_rows": MODELLING_SCHEMA,
     "model_deployments": REGISTRY_SCHEMA,

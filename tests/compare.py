@@ -9,6 +9,7 @@ import os
 import duckdb
 
 TABLES = ("demand_panel", "modelling_rows", "model_deployments", "run_settings", "prediction_files", "pos_lines",
+          "delivered_rows",
           "lineitem", "part", "events")
 
 
@@ -31,6 +32,8 @@ def norm(value, places: int = 6):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, places) for v in value)
     if isinstance(value, dict):
