@@ -5,7 +5,8 @@ first ``n - ceil(s * n) + 1`` of each set's n elements, in any order common to
 all sets. Common shingles come last, so prefixes hold rare ones. Documents
 with equal sets form one class, classes with equal prefixes and sizes one
 group; only groups are looked up by prefix, and only members of groups that
-pass the size and position filters are compared.
+pass the size and position filters are compared, and of these only pairs whose
+sketches leave room for enough common shingles.
 
 A cluster of very many similar documents would still give a pair for every two
 of them. Its components are all that is asked for, so neighbours in the lists
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.storage import stored
@@ -28,6 +30,8 @@ from panelcast.llm.words import mix, shingles, slices, split_words
 # Most common shingles that the order of elements knows of. It sets the length
 # of look-up lists only; any order gives the same links.
 COMMON_SHINGLES = 200_000
+# A sketch counts a set's shingles in this many buckets, one byte each.
+BUCKETS = 128
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,8 +61,33 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[order], top["n"].to_numpy(np.int64)[order]
 
 
+def sketches(text: np.ndarray, hashes: np.ndarray, rows: int) -> pa.Array:
+    """Shingles per bucket of each row's set; a set that overflows a bucket has 255 in all of them."""
+    cells = text * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)
+    counts = np.bincount(cells, minlength=rows * BUCKETS).reshape(rows, BUCKETS)
+    counts[counts.max(axis=1) >= 255] = 255
+    return pa.array([row.tobytes() for row in counts.astype(np.uint8)], pa.binary())
+
+
+def promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that their sketches allow to be similar enough; it drops no pair that is.
+
+    Two sets share at most the smaller count of every bucket. This spares most pairs the comparison of their texts.
+    """
+    @arrow_udf("boolean")
+    def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, BUCKETS) for c in (a, b))
+        both = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        either = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) - both
+        return pa.array((100 * both >= percent * either) | (x[:, 0] == 255) | (y[:, 0] == 255))
+
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.filter(may_link("sketch_a", "sketch_b")).select("a", "b")
+
+
 def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n (set size), two digests of the set, and its prefix in the common order."""
+    """doc_id, n (set size), two digests of the set, its prefix in the common order, and its sketch."""
     common, counts = common_shingles(docs, size)
 
     def describe(batches):
@@ -79,11 +108,11 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, rows), pa.array(n), *map(pa.array, digests),
-                     pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64)))],
-                    ["doc_id", "n", "digest_1", "digest_2", "prefix"])
+                     pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64))), sketches(text, hashes, rows)],
+                    ["doc_id", "n", "digest_1", "digest_2", "prefix", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, digest_1 long, digest_2 long, prefix array<long>")
+        describe, "doc_id long, n long, digest_1 long, digest_2 long, prefix array<long>, sketch binary")
 
 
 def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -108,7 +137,8 @@ def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                             linked.append((key, docs[row + k]))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in linked], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    needed = pairs.select("a", "b").unionByName(pairs.select("a", F.col("a").alias("b"))).distinct()
+    pairs = pairs.select("a", "b").distinct()
+    needed = stored(pairs.unionByName(pairs.select("a", F.col("a").alias("b")).distinct()))
     return (needed.join(texts.withColumnRenamed("doc_id", "b"), "b").select("a", "b", "text").repartition("a")
             .sortWithinPartitions("a", F.col("a") != F.col("b"), "b").mapInArrow(compare, "a long, b long"))
 
@@ -139,7 +169,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     sets = stored(describe_sets(docs, size, percent))
     key = ["digest_1", "digest_2", "n"]
     classes = (stored(sets.filter("n > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min(F.struct("doc_id", "prefix")).alias("least")).select(*key, "least.*")))
+               .agg(F.min(F.struct("doc_id", "prefix", "sketch")).alias("least")).select(*key, "least.*")))
     members = classes.select("doc_id", "n", F.xxhash64("prefix").alias("prefix_hash"))
     groups = classes.groupBy(F.xxhash64("prefix").alias("prefix_hash"), "n").agg(
         F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
@@ -156,10 +186,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                 .filter(_may_reach("before", "own", percent)).groupBy("group", F.col("before.group").alias("near"))
                 .count().groupBy(F.col("group").alias("b"))  # the neighbour that most shingles agree on
                 .agg(F.max(F.struct("count", "near")).getField("near").alias("a")).select("a", "b"))
-    wanted = shared.select("group").distinct().join(members, "group").select("doc_id").unionByName(
-        in_groups.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct()
-    texts = stored(docs.join(wanted, "doc_id"))
-    links = stored(verify(in_groups.unionByName(in_lists).distinct(), texts, size, percent))
+    links = stored(verify(promising(in_groups.unionByName(in_lists), classes, percent), docs, size, percent))
 
     # Compare what these links left apart: parts of groups in different components.
     parts = stored(members.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
@@ -180,8 +207,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     for side, name in (("x", "a"), ("y", "b")):
         apart = apart.join(parts.select(F.col("group").alias(f"group_{side}"), F.col("part").alias(f"part_{side}"),
                                         F.col("doc_id").alias(name)), [f"group_{side}", f"part_{side}"])
-    links = links.unionByName(verify(apart.select("a", "b"), texts, size, percent))
+    links = links.unionByName(verify(promising(apart.select("a", "b"), classes, percent), docs, size, percent))
     found = connected_components(links).withColumnRenamed("node", "kept_id")
-    rows = sets.drop("prefix").join(classes.select(*key, F.col("doc_id").alias("kept_id")), key, "left")
+    rows = sets.drop("prefix", "sketch").join(classes.select(*key, F.col("doc_id").alias("kept_id")), key, "left")
     return rows.join(found, "kept_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "kept_id", "doc_id").alias("component_id"))
