@@ -10,7 +10,8 @@ sketches leave room for enough common shingles.
 
 A cluster of very many similar documents would still give a pair for every two
 of them. Its components are all that is asked for, so neighbours in the lists
-are compared first, and afterwards only pairs that these links left apart.
+and the first of each list are compared first, and afterwards only pairs that
+these links left apart.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from panelcast.llm.words import mix, shingles, slices, split_words
 COMMON_SHINGLES = 200_000
 # A sketch counts a set's shingles in this many buckets, one byte each.
 BUCKETS = 128
+PARTNERS = 1_000  # documents that one task compares with the same one
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -115,32 +117,65 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id long, n long, digest_1 long, digest_2 long, prefix array<long>, sketch binary")
 
 
-def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets have at least ``percent`` % of their union in common.
+def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """How many shingles each of ``pairs`` (a, b) has in common (``both``) and in all (``either``).
 
     ``texts`` has doc_id and text. A task streams each a's text and then its
-    partners', so it holds two sets at a time beside the current batch.
+    partners', so it holds two sets at a time beside the current batch. The
+    partners of an a with very many are dealt out to several tasks.
     """
-    def compare(batches):
+    def count(batches):
         key, own = None, None
         for batch in batches:
-            keys, docs, linked = batch["a"].to_pylist(), batch["b"].to_pylist(), []
+            keys, docs, found = batch["a"].to_pylist(), batch["b"].to_pylist(), []
             for row, rows, text, hashes in text_sets(batch["text"], size):
                 first = np.searchsorted(text, np.arange(rows + 1))
                 for k in range(rows):
-                    found = hashes[first[k]:first[k + 1]]
+                    held = hashes[first[k]:first[k + 1]]
                     if keys[row + k] != key:
-                        key, own = keys[row + k], found
+                        key, own = keys[row + k], held
                     elif docs[row + k] != key:
-                        both = len(np.intersect1d(own, found, assume_unique=True))
-                        if 100 * both >= percent * (len(own) + len(found) - both):
-                            linked.append((key, docs[row + k]))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in linked], pa.int64()) for k in (0, 1)], ["a", "b"])
+                        both = len(np.intersect1d(own, held, assume_unique=True))
+                        found.append((key, docs[row + k], both, len(own) + len(held) - both))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(4)],
+                                             ["a", "b", "both", "either"])
+
+    pairs = stored(pairs.select("a", "b").distinct())
+    tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("tasks"))
+    needed = stored(pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task")).unionByName(
+        tasks.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"))))
+    return (needed.join(texts.withColumnRenamed("doc_id", "b"), "b").select("a", "task", "b", "text").repartition("a", "task")
+            .sortWithinPartitions("a", "task", F.col("a") != F.col("b"), "b").select("a", "b", "text")
+            .mapInArrow(count, "a long, b long, both long, either long"))
 
-    pairs = pairs.select("a", "b").distinct()
-    needed = stored(pairs.unionByName(pairs.select("a", F.col("a").alias("b")).distinct()))
-    return (needed.join(texts.withColumnRenamed("doc_id", "b"), "b").select("a", "b", "text").repartition("a")
-            .sortWithinPartitions("a", F.col("a") != F.col("b"), "b").mapInArrow(compare, "a long, b long"))
+
+def verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets have at least ``percent`` % of their union in common."""
+    return compare(pairs, texts, size).filter(100 * F.col("both") >= percent * F.col("either")).select("a", "b")
+
+
+def far_parts(pairs: DataFrame, parts: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (part_x, part_y) that hold no link, told from the parts' first members.
+
+    One minus the similarity is a distance: members of two parts are at least
+    as far apart as the first members are, less each part's radius around its
+    first. So two large clusters are told apart without comparing all members.
+    """
+    distance = 1 - F.col("both") / F.col("either")
+    sizes = stored(parts.groupBy("part").agg(F.count("*").alias("size")))
+    for side in "xy":
+        pairs = pairs.join(sizes.select(F.col("part").alias(f"part_{side}"), F.col("size").alias(f"size_{side}")), f"part_{side}")
+    # Small parts are as quickly compared member by member.
+    pairs = stored(pairs.filter("size_x * size_y > 2 * (size_x + size_y)").select("part_x", "part_y"))
+    large = pairs.select(F.explode(F.array("part_x", "part_y")).alias("part")).distinct()
+    spokes = parts.join(large, "part").filter("doc_id != part").select(F.col("part").alias("a"), F.col("doc_id").alias("b"))
+    radii = stored(compare(spokes, texts, size).groupBy("a").agg(F.max(distance).alias("radius")))
+    far = compare(pairs.select(F.col("part_x").alias("a"), F.col("part_y").alias("b")), texts, size).select(
+        F.col("a").alias("part_x"), F.col("b").alias("part_y"), distance.alias("apart"))
+    for side in "xy":
+        far = far.join(radii.select(F.col("a").alias(f"part_{side}"), F.col("radius").alias(f"radius_{side}")), f"part_{side}", "left")
+    gap = F.col("apart") - F.coalesce("radius_x", F.lit(0.0)) - F.coalesce("radius_y", F.lit(0.0))
+    return far.filter(gap > 1 - percent / 100 + 1e-9).select("part_x", "part_y")
 
 
 def _may_reach(a: str, b: str, percent: int) -> Column:
@@ -175,16 +210,20 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
     listed = groups.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
     lists = Window.partitionBy("shingle").orderBy("n", "group")
-    shared = (stored(listed.withColumns({"before": F.lag(F.struct("group", "n", "at")).over(lists),
+    entry, sizes = F.struct("group", "n", "at"), Window.partitionBy("shingle", "n").orderBy("group")
+    shared = (stored(listed.withColumns({"before": F.lag(entry).over(lists), "first": F.first(entry).over(sizes),
                                   "after": F.lead("group").over(lists)})
               .filter("before is not null or after is not null").drop("after")))
 
     members = stored(members.join(groups.drop("prefix"), ["prefix_hash", "n"]).select("doc_id", "group", "n"))
     own = Window.partitionBy("group").orderBy("doc_id")
-    in_groups = members.select(F.lag("doc_id").over(own).alias("a"), F.col("doc_id").alias("b")).filter("a is not null")
-    in_lists = (shared.filter("before is not null").withColumn("own", F.struct("group", "n", "at"))
-                .filter(_may_reach("before", "own", percent)).groupBy("group", F.col("before.group").alias("near"))
-                .count().groupBy(F.col("group").alias("b"))  # the neighbour that most shingles agree on
+    # Of a group and of a list, each member is compared with the one before it and with the first of its size.
+    in_groups = (members.select(F.array(F.lag("doc_id").over(own), F.first("doc_id").over(own)).alias("near"), "doc_id")
+                 .select(F.explode("near").alias("a"), F.col("doc_id").alias("b")).filter("a != b"))
+    near = shared.select("group", entry.alias("own"), F.posexplode(F.array("before", "first")).alias("kind", "near"))
+    in_lists = (near.filter("near.group != group").filter(_may_reach("near", "own", percent))
+                .groupBy("group", "kind", F.col("near.group").alias("near")).count()
+                .groupBy(F.col("group").alias("b"), "kind")  # the one that most shingles agree on
                 .agg(F.max(F.struct("count", "near")).getField("near").alias("a")).select("a", "b"))
     links = stored(verify(promising(in_groups.unionByName(in_lists), classes, percent), docs, size, percent))
 
@@ -204,6 +243,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     apart = apart.unionByName(inside.alias("x").join(inside.alias("y"), "group").filter("x.part < y.part").select(
         F.col("group").alias("group_x"), F.col("x.part").alias("part_x"),
         F.col("group").alias("group_y"), F.col("y.part").alias("part_y")))
+    apart = stored(apart)
+    apart = apart.join(far_parts(apart.select("part_x", "part_y").distinct(), parts, docs, size, percent),
+                       ["part_x", "part_y"], "left_anti")
     for side, name in (("x", "a"), ("y", "b")):
         apart = apart.join(parts.select(F.col("group").alias(f"group_{side}"), F.col("part").alias(f"part_{side}"),
                                         F.col("doc_id").alias(name)), [f"group_{side}", f"part_{side}"])

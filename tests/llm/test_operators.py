@@ -147,3 +147,20 @@ def test_joined_words_score_like_those_in_memory(spark, monkeypatch):
     assert in_memory["n_known"].tolist() == joined["n_known"].tolist()
     for column in ("base_score", "score"):
         assert in_memory[column].tolist() == pytest.approx(joined[column].tolist(), rel=1e-9)
+
+
+def test_large_clusters_are_told_apart_by_their_first_members(spark, monkeypatch):
+    """Made-up near copies of two texts that share their first words: no member of one is compared with the other's."""
+    from panelcast.llm import jaccard_join
+
+    asked = []
+    promising = jaccard_join.promising
+    monkeypatch.setattr(jaccard_join, "promising", lambda pairs, *rest: asked.append(pairs.count()) or promising(pairs, *rest))
+    texts = []
+    for name in "xy":
+        words = [f"s{k}" for k in range(30)] + [f"{name}{k}" for k in range(70)]
+        texts += [" ".join([*words[:40 + k], f"new{name}{k}", *words[41 + k:]]) for k in range(40)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(80)
+    found = {r.doc_id: r.component_id for r in jaccard_components(docs, size=1, percent=85).collect()}
+    assert found == {k: k // 40 * 40 for k in range(80)}
+    assert sum(asked) < 40 * 40
