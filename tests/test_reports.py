@@ -14,7 +14,7 @@ from panelcast.plans import forecast_jobs, io_jobs
 from panelcast.plans.common import FIRST_DATE, panel, registry
 from panelcast.session import table_folder
 from panelcast.sources.formats import committed_versions, read_version
-from panelcast.sources.tables import POS_SCHEMA, PREDICTION_FILES_SCHEMA
+from panelcast.sources.tables import POS_SCHEMA, PREDICTION_FILES_SCHEMA, read_table
 from panelcast.streaming.prediction_monitor import run_monitor
 from tests.helpers import panel_rows
 
@@ -81,13 +81,16 @@ def test_runs_replace_tables_under_their_name(spark, sf_tiny):
     assert spark.sparkContext.getCheckpointDir().rpartition("/")[2] not in table  # not the session's own folder
 
 
-def test_stopped_forecast_goes_on(spark, sf_tiny):
-    assert forecast_jobs.forecast_restart_resume(spark, sf_tiny, stop_after_day=1) is None
-    done = forecast_jobs.forecast_restart_resume(spark, sf_tiny)
-    expected = forecast_jobs.forecast_28d(spark, sf_tiny)
+def test_stopped_forecast_goes_on(spark, sf_tiny, tmp_path):
+    folder = str(tmp_path)  # new input files: days saved by earlier test runs do not fit them
+    for name in ("demand_panel", "model_deployments"):
+        read_table(spark, sf_tiny, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    assert forecast_jobs.forecast_restart_resume(spark, folder, stop_after_day=1) is None
+    done = forecast_jobs.forecast_restart_resume(spark, folder)
+    expected = forecast_jobs.forecast_28d(spark, folder)
     as_dict = lambda df: {(r.SKU, r.Date): r.Qty_predicted for r in df.collect()}
     assert as_dict(done) == pytest.approx(as_dict(expected))
-    assert as_dict(forecast_jobs.forecast_restart_resume(spark, sf_tiny)) == as_dict(done)
+    assert as_dict(forecast_jobs.forecast_restart_resume(spark, folder)) == as_dict(done)
 
 
 def test_history_comes_before_the_forecast(spark, sf_tiny):
