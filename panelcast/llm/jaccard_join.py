@@ -181,11 +181,12 @@ def far_parts(pairs: DataFrame, parts: DataFrame, texts: DataFrame, size: int, p
 def _may_reach(a: str, b: str, percent: int) -> Column:
     """Size and position filter for entries ``a`` and ``b`` of one list.
 
-    Of the sets' elements, those in front of the shared one can at best be
-    shared too, besides all that follow it in the shorter rest.
+    It keeps a linked pair at the first element its sets share, in the common
+    order. Nothing in front of that one is shared, so all they can have in
+    common are it and what follows it in the shorter rest.
     """
     n_a, n_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("n", "at") for x in (a, b))
-    shared = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
+    shared = F.least(n_a - at_a, n_b - at_b)
     return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
             & ((100 + percent) * shared >= percent * (n_a + n_b)))
 
