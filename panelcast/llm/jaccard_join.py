@@ -34,6 +34,9 @@ COMMON_SHINGLES = 200_000
 # A sketch counts a set's shingles in this many buckets, one byte each.
 BUCKETS = 128
 PARTNERS = 1_000  # documents that one task compares with the same one
+# Bits of the map that tells which texts a comparison needs: 8 MB, whatever the corpus.
+MAP_BITS = 1 << 26
+MAP_ROW = 1 << 15  # bits in each of its rows, as bitmap_construct_agg makes them
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -117,6 +120,22 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id long, n long, digest_1 long, digest_2 long, prefix array<long>, sketch binary")
 
 
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, which has one column; it drops no other.
+
+    Every wanted key sets one bit of a map of fixed size, so the wide rows that a join would drop are not shuffled for it.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(MAP_BITS))
+
+    row, at = F.floor(bit(wanted.columns[0]) / MAP_ROW), bit(wanted.columns[0]) % MAP_ROW
+    bits = wanted.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    at = bit(key) % MAP_ROW
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.join(F.broadcast(bits), F.floor(bit(key) / MAP_ROW) == F.col("_row"))
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns))
+
+
 def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """How many shingles each of ``pairs`` (a, b) has in common (``both``) and in all (``either``).
 
@@ -144,7 +163,8 @@ def compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("tasks"))
     needed = stored(pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task")).unionByName(
         tasks.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"))))
-    return (needed.join(texts.withColumnRenamed("doc_id", "b"), "b").select("a", "task", "b", "text").repartition("a", "task")
+    texts = likely_among(texts.withColumnRenamed("doc_id", "b"), "b", needed.select("b"))
+    return (needed.join(texts, "b").select("a", "task", "b", "text").repartition("a", "task")
             .sortWithinPartitions("a", "task", F.col("a") != F.col("b"), "b").select("a", "b", "text")
             .mapInArrow(count, "a long, b long, both long, either long"))
 

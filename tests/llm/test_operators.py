@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import context_mixing, decontamination, sharding, toxicity, url_filter, warc
 from panelcast.llm.components import connected_components, roots
-from panelcast.llm.jaccard_join import jaccard_components
+from panelcast.llm.jaccard_join import jaccard_components, likely_among
 from panelcast.llm.projection_forest import near_duplicates
 from panelcast.llm.words import shingles, split_words
 
@@ -164,3 +164,11 @@ def test_large_clusters_are_told_apart_by_their_first_members(spark, monkeypatch
     found = {r.doc_id: r.component_id for r in jaccard_components(docs, size=1, percent=85).collect()}
     assert found == {k: k // 40 * 40 for k in range(80)}
     assert sum(asked) < 40 * 40
+
+
+def test_id_map_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-500, 20_000).withColumnRenamed("id", "b").withColumn("text", F.lit("x"))
+    wanted = spark.range(-7, 20_000, 97).union(spark.createDataFrame([(None,)], "id long"))
+    kept = {r.b for r in likely_among(rows, "b", wanted).collect()}
+    assert kept >= set(range(-7, 20_000, 97)) and len(kept) < 300
+    assert likely_among(rows, "b", wanted.limit(0)).isEmpty()
