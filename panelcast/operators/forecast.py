@@ -76,7 +76,7 @@ def _window_mean(ys: Column, n: Column, lag: int, window: int, mode: str) -> Col
     return F.when(complete, total / F.lit(float(window)))
 
 
-def _feature_values(ys: Column, row: Column, names: list[str], features: FeatureSpec) -> dict[str, Column]:
+def feature_values(ys: Column, row: Column, names: list[str], features: FeatureSpec) -> dict[str, Column]:
     n = F.size(ys)
     values: dict[str, Column] = {}
     for lag in features.lags:
@@ -97,7 +97,7 @@ def _modelled_rows(panel: DataFrame, models: DataFrame, last_date: dt.date, spec
     return rows.join(models.select(F.col("cluster_id").alias(spec.segment)), spec.segment, "left_semi")
 
 
-def _trim_history(rows: DataFrame, first_date: dt.date, lookback: int | None, spec: PanelSpec) -> DataFrame:
+def trim_history(rows: DataFrame, first_date: dt.date, lookback: int | None, spec: PanelSpec) -> DataFrame:
     """Keep every horizon row and the last ``lookback`` history rows of each series."""
     if lookback is None:
         return rows
@@ -119,7 +119,7 @@ def recursive_forecast(panel: DataFrame, registry: DataFrame, first_date: dt.dat
     models, names = model_table(registry, features)
     last_date = first_date + dt.timedelta(days=horizon - 1)
     is_h = F.col(spec.date) >= F.lit(first_date)
-    rows = _trim_history(_modelled_rows(panel, models, last_date, spec), first_date, features.lookback, spec)
+    rows = trim_history(_modelled_rows(panel, models, last_date, spec), first_date, features.lookback, spec)
 
     statics = [c for c in ROW_INPUTS if c in names]
     hist = F.struct(F.col(spec.date).alias("d"), F.col(spec.target).cast("double").alias("y"))
@@ -133,7 +133,7 @@ def recursive_forecast(panel: DataFrame, registry: DataFrame, first_date: dt.dat
     series = series.join(models.withColumnRenamed("cluster_id", spec.segment), spec.segment, "inner")
 
     def step(ys: Column, row: Column) -> Column:
-        pred = linear_prediction(names, _feature_values(ys, row, names, features))
+        pred = linear_prediction(names, feature_values(ys, row, names, features))
         return F.concat(ys, F.array(pred.cast("double")))
 
     start = F.transform("_hist", lambda x: x["y"])
@@ -217,7 +217,7 @@ def recursive_forecast_stepwise(spark: SparkSession, panel: DataFrame, registry:
     if finished_path is not None:
         state = spark.read.parquet(finished_path)
     else:
-        rows = _trim_history(_modelled_rows(panel, models, last_date, spec), first_date, lookback, spec)
+        rows = trim_history(_modelled_rows(panel, models, last_date, spec), first_date, lookback, spec)
         # Stored targets on forecast dates are never read.
         state = rows.withColumn(spec.target, F.when(is_h, F.lit(None).cast("double")).otherwise(F.col(spec.target)))
     columns = state.columns

@@ -275,10 +275,11 @@ def recursive_backtest(spark: SparkSession, data_dir: str, first: dt.date = dt.d
     return errors.join(naive, "cluster_id", "left")
 
 
-def backtest_rows(history: DataFrame, models: DataFrame, first: dt.date, horizon: int) -> DataFrame:
+def backtest_rows(history: DataFrame, models: DataFrame, first: dt.date, horizon: int,
+                  spec: PanelSpec = fc.SPEC) -> DataFrame:
     """Rows of ``horizon`` known days with their stored Qty and what a recursive forecast would have said."""
     # The forecast never reads targets from ``first`` on, so the stored ones pass through it as actuals.
-    out = fc.recursive_forecast(history.withColumn("actuals", F.col("Qty")), models, first, horizon)
+    out = fc.recursive_forecast(history.withColumn("actuals", F.col("Qty")), models, first, horizon, spec=spec)
     return out.withColumnRenamed("Qty_actuals", "Qty").filter("Qty is not null")
 
 

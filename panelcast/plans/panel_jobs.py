@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
 from panelcast.operators import panel as pn
+from panelcast.operators import point_in_time, segments
 from panelcast.operators.ranks import distribution_distance
 from panelcast.operators.training import training_rows
 from panelcast.plans.common import FIRST_DATE, LONG_HORIZON, SLICE_DATE, output_folder, panel
@@ -105,6 +106,16 @@ def lag_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("SKU", "Date", "cluster_id", "row_no", "Qty", *DEFAULT_FEATURES.lag_names)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training inputs built from only what had been delivered at the time, so corrections don't leak into backtests."""
+    return point_in_time.point_in_time_features(with_nan_as_null(read_table(spark, data_dir, "delivered_rows")))
+
+
+def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all series into six demand segments by their sales before the forecast starts."""
+    return segments.segment_series(panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1)))
+
+
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU: history span, rows present and days missing, since lags count rows."""
     return pn.gap_report(panel(spark, data_dir), FIRST_DATE)
