@@ -1,9 +1,11 @@
-"""Near-duplicate vectors by a forest of random-projection trees.
-
-Every tree splits the vectors again and again by a random direction, at the
-median of a sample. Vectors close to a split go to both sides (spill), so few
-similar pairs are parted, and several trees make up for those. Vectors that
-share a leaf are compared in double precision.
+"""Near-duplicate vectors by random projections.
+
+In every one of several tables a vector goes to the bucket of the random
+direction that it points along most, or against most. Similar vectors often
+share a bucket, others seldom do. The number of buckets follows the number of
+vectors, so buckets keep their size; the number of tables follows from how often
+pairs that are just similar enough share a bucket, tried out on a sample.
+Vectors that share a bucket are compared in double precision.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from panelcast.llm.components import connected_components, roots
+from panelcast.llm.components import connected_components
 from panelcast.llm.storage import stored
 
-SAMPLE = 20_000  # vectors that the splits are fitted on; all vectors are indexed and compared
-TREES = 6
-LEAF_ROWS = 2_000  # target size of a leaf
-BLOCK_ROWS = 4_000  # a larger leaf is compared block by block
-SPILL = 0.6  # half width of the zone that goes to both sides, in typical distances of a similar pair
+SAMPLE = 2_000  # vectors that the number of tables is fitted on; all vectors are indexed and compared
+RECALL = 0.97
+BUCKET_ROWS = 500  # mean size of a bucket
+BLOCK_ROWS = 4_000  # a larger bucket is compared block by block
+MOST_TABLES = 32
+MOST_ENDS = 512  # more buckets come from several choices of a direction
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -30,89 +33,87 @@ def unit_rows(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-class Forest:
-    """Split directions per tree and level, and thresholds per node (NaN: a leaf)."""
-
-    def __init__(self, sample: np.ndarray, rows: int, min_cosine: float, trees: int, seed: int = 7):
-        share = rows / max(len(sample), 1)
-        depth = 0
-        while rows / 2**depth > LEAF_ROWS and len(sample) / 2**depth > 20:
-            depth += 1
-        width = sample.shape[1]
-        self.depth = depth
-        self.directions = np.random.default_rng(seed).normal(size=(trees, depth, width))
-        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
-        self.spill = SPILL * np.sqrt(max(2 - 2 * min_cosine, 0) / width)
-        self.thresholds = np.full((trees, 2**depth), np.nan)
-        for tree in range(trees):
-            row, node = np.arange(len(sample)), np.ones(len(sample), int)
-            for level in range(depth):
-                at = sample @ self.directions[tree, level]
-                for parent in range(2**level, 2**(level + 1)):
-                    inside = at[row[node == parent]]
-                    if len(inside) * share > LEAF_ROWS and len(inside) > 20:
-                        self.thresholds[tree, parent] = np.median(inside)
-                row, node = self._descend(at, row, node, self.thresholds[tree])
-
-    def _descend(self, at, row, node, thresholds):
-        cut = thresholds[np.minimum(node, len(thresholds) - 1)]
-        stays = np.isnan(cut) | (node >= len(thresholds))
-        left = ~stays & (at[row] <= cut + self.spill)
-        right = ~stays & (at[row] > cut - self.spill)
-        return (np.concatenate([row[stays], row[left], row[right]]),
-                np.concatenate([node[stays], 2 * node[left], 2 * node[right] + 1]))
-
-    def leaves(self, x: np.ndarray) -> list[np.ndarray]:
-        """Numbers of the leaves of every row, ascending."""
-        rows, codes = [], []
-        for tree, (directions, thresholds) in enumerate(zip(self.directions, self.thresholds)):
-            row, node = np.arange(len(x)), np.ones(len(x), int)
-            for direction in directions:
-                row, node = self._descend(x @ direction, row, node, thresholds)
-            rows.append(row)
-            codes.append(node + (tree << self.depth + 1))
-        row, code = np.concatenate(rows), np.concatenate(codes)
-        order = np.lexsort((code, row))
-        return np.split(code[order], np.searchsorted(row[order], np.arange(1, len(x))))
+class Tables:
+    """Random directions of every table, fitted so that pairs of cosine ``min_cosine`` meet with probability ``recall``."""
+
+    def __init__(self, sample: np.ndarray, rows: int, min_cosine: float, recall: float, seed: int = 7):
+        draw = np.random.default_rng(seed)
+        self.centre = sample.mean(0)
+        noise = draw.normal(size=sample.shape)
+        noise -= (noise * sample).sum(1, keepdims=True) * sample
+        noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-300)
+        partners = min_cosine * sample + np.sqrt(max(1 - min_cosine**2, 0)) * noise
+        buckets = rows / BUCKET_ROWS
+        while buckets > 1:
+            choices = int(np.ceil(np.log(buckets) / np.log(MOST_ENDS)))
+            width = int(np.ceil(buckets ** (1 / choices) / 2))
+            self.directions = draw.normal(size=(MOST_TABLES, choices, sample.shape[1], width))
+            self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
+            met = np.logical_or.accumulate(self.buckets(sample) == self.buckets(partners), axis=1).mean(0)
+            if met[-1] >= recall:
+                self.directions = self.directions[:int(np.argmax(met >= recall)) + 1]
+                return
+            buckets /= 4
+        self.directions = np.zeros((1, 0, sample.shape[1], 1))  # one bucket for all
+
+    def buckets(self, x: np.ndarray) -> np.ndarray:
+        """Number of every row's bucket in each table."""
+        x = x - self.centre
+        found = np.zeros((len(x), len(self.directions)), np.int64)
+        for table, choices in enumerate(self.directions):
+            for directions in choices:
+                along = x @ directions
+                best = np.abs(along).argmax(1)
+                end = 2 * best + (along[np.arange(len(x)), best] > 0)
+                found[:, table] = found[:, table] * 2 * directions.shape[1] + end
+        return found
+
+
+def merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the groups of ``a[k]`` and ``b[k]`` for every k; ``group`` holds each row's group, named by its first row."""
+    while True:
+        one, other = group[a], group[b]
+        apart = one != other
+        if not apart.any():
+            return group
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        group = group.copy()
+        np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+        while (group[group] != group).any():
+            group = group[group]
 
 
 def _compare(min_cosine: float):
-    """Links within one block pair of a leaf: a star edge and the number of linked vectors per class."""
+    """Links within one block pair of a bucket: a star edge and the number of linked vectors per class."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.reset_index(drop=True)
-        leaf, low, high = rows.loc[0, ["leaf", "low", "high"]]
+        table, low, high = (int(rows[c].iloc[0]) for c in ("table", "low", "high"))
         x = unit_rows(rows["embedding"])
         ids, copies, block = (rows[c].to_numpy() for c in ("vec_id", "copies", "block"))
-        width = rows["leaves"].map(len).max()
-        leaves = np.stack([np.pad(v, (0, width - len(v)), constant_values=-1) for v in rows["leaves"]])
-        links, edges = np.zeros(len(rows), np.int64), []
+        earlier = np.stack(rows["buckets"].to_numpy())[:, :table]
+        links, group, linked = np.zeros(len(rows), np.int64), np.arange(len(rows)), np.zeros(len(rows), bool)
         for start in range(0, len(rows), 500):
-            part = slice(start, start + 500)
-            a, b = np.nonzero(x[part] @ x.T >= min_cosine)
+            a, b = np.nonzero(x[start:start + 500] @ x.T >= min_cosine)
             a += start
             keep = (a < b) if low == high else (block[a] == low) & (block[b] == high)
             a, b = a[keep], b[keep]
-            edges += roots(zip(a.tolist(), b.tolist())).items()
-            for k in range(0, len(a), 100_000):  # a pair in several leaves counts in the first
+            linked[a] = linked[b] = True
+            group = merge(group, a, b)
+            for k in range(0, len(a), 100_000):  # a pair that meets in several tables counts in the first
                 i, j = a[k:k + 100_000], b[k:k + 100_000]
-                first = np.full(len(i), -1)
-                for column in range(width):
-                    code = leaves[i, column]
-                    first = np.where((first < 0) & (code >= 0) & (leaves[j] == code[:, None]).any(1), code, first)
-                i, j = i[first == leaf], j[first == leaf]
+                new = ~(earlier[i] == earlier[j]).any(1)
+                i, j = i[new], j[new]
                 links += np.bincount(i, copies[j], len(links)).astype(np.int64)
                 links += np.bincount(j, copies[i], len(links)).astype(np.int64)
-        top = roots(edges)
-        linked = np.array(sorted(top), int)
-        return pd.DataFrame({"a": ids[linked], "b": ids[[top[k] for k in linked]], "links": links[linked]})
+        return pd.DataFrame({"a": ids[linked], "b": ids[group[linked]], "links": links[linked]})
     return compare
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, trees: int = TREES) -> DataFrame:
+def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, recall: float = RECALL) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding).
 
     Two vectors link when they are found and their cosine is at least
-    ``min_cosine``. Null, empty and zero vectors and those with null or
+    ``min_cosine``; of the pairs just that similar, a share of about ``recall``
+    is found, of closer ones more. Null, empty and zero vectors and those with null or
     non-finite components link with nothing, nor do vectors of different
     lengths. Equal vectors are compared once and always link. Repeated rows of
     one vec_id count as vectors of their own. ``component_id`` is the smallest
@@ -129,7 +130,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, trees: int = TR
     widths = [r.width for r in classes.select(F.size("embedding").alias("width")).distinct().collect()]
     found = None
     for width in widths:
-        links = _links(classes.filter(F.size("embedding") == width), min_cosine, trees)
+        links = _links(classes.filter(F.size("embedding") == width), min_cosine, recall)
         found = links if found is None else found.unionByName(links)
     members = rows.select("vec_id", *keys, F.col("embedding").isNotNull().alias("usable"))
     if found is None:
@@ -147,20 +148,23 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, trees: int = TR
         .cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _links(classes: DataFrame, min_cosine: float, trees: int) -> DataFrame:
-    """Star edges (a, b) and linked vectors per class, over all leaves."""
+def _links(classes: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+    """Star edges (a, b) and linked vectors per class, over all buckets."""
     sample = classes.orderBy("key_1", "key_2").limit(SAMPLE).select("embedding").toPandas()
-    forest = Forest(unit_rows(sample["embedding"]), classes.count(), min_cosine, trees)
-
-    @pandas_udf("array<int>")
-    def leaves(embeddings: pd.Series) -> pd.Series:
-        return pd.Series(forest.leaves(unit_rows(embeddings)))
-
-    placed = classes.withColumn("leaves", leaves("embedding")).withColumn("leaf", F.explode("leaves"))
-    # One row per leaf: their number is bounded by the sample's size.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = (placed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod("key_1", "blocks").cast("int"))
+    tables = Tables(unit_rows(sample["embedding"]), classes.count(), min_cosine, recall)
+
+    @pandas_udf("array<long>")
+    def buckets(embeddings: pd.Series) -> pd.Series:
+        return pd.Series(list(tables.buckets(unit_rows(embeddings))))
+
+    placed = stored(classes.withColumn("buckets", buckets("embedding")))
+    # Only buckets of several blocks are listed: at most the number of vectors over the size of a block, per table.
+    large = (placed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count()
+             .filter(F.col("count") > BLOCK_ROWS).select("table", "bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
+    placed = (placed.select("*", F.posexplode("buckets").alias("table", "bucket")).join(F.broadcast(large), ["table", "bucket"], "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.pmod("key_1", "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    return placed.select("leaf", "low", "high", "block", "vec_id", "copies", "embedding", "leaves").groupBy(
-        "leaf", "low", "high").applyInPandas(_compare(min_cosine), "a long, b long, links long")
+    return placed.select("table", "bucket", "low", "high", "block", "vec_id", "copies", "embedding", "buckets").groupBy(
+        "table", "bucket", "low", "high").applyInPandas(_compare(min_cosine), "a long, b long, links long")

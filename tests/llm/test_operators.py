@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import context_mixing, decontamination, sharding, toxicity, url_filter, warc
 from panelcast.llm.components import connected_components, roots
 from panelcast.llm.jaccard_join import jaccard_components, likely_among
-from panelcast.llm.projection_forest import near_duplicates
+from panelcast.llm.projection_forest import RECALL, Tables, near_duplicates
 from panelcast.llm.words import shingles, split_words
 
 WORDS = [f"w{k}" for k in range(60)]
@@ -66,6 +67,30 @@ def test_vectors_link_by_cosine(spark):
     assert found == {0: (2, 0, True), 1: (2, 0, False), 6: (2, 0, False)} | {k: (0, k, True) for k in (2, 3, 4, 5, 7, 8)}
 
 
+def random_directions(rows: int, width: int = 64) -> np.ndarray:
+    x = np.random.default_rng(3).normal(size=(rows, width))
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_vectors_in_many_buckets_link_as_by_brute_force(spark):
+    """Made-up vectors: half are alone, half are pairs and larger groups around a cosine of 0.9."""
+    x = random_directions(6_000)
+    x[3_000:] = x[3_000:4_000].repeat(3, 0) + 0.3 * x[:3_000]
+    near = (x @ x.T) / np.outer(*[np.linalg.norm(x, axis=1)] * 2) >= 0.9
+    expected = near.sum(1) - 1
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    links = near_duplicates(frame).toPandas().sort_values("vec_id")["n_links"].to_numpy()
+    assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum() > 0
+
+
+def test_vectors_meet_few_others_however_many_there_are():
+    x = random_directions(2_000)
+    for rows in (100_000, 10_000_000):
+        buckets = Tables(x, rows, 0.9, RECALL).buckets(x)
+        shared = sum((b[:, None] == b).sum() - len(b) for b in buckets.T) / (len(x) * (len(x) - 1))
+        assert shared * rows < 20_000  # 32 tables of 500 vectors a bucket, not quite evenly filled
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")], "host string, path string, verdict string")
     urls = ["http://www.A.org/xy?q", "http://a.org/y", "http://ba.org/x", "http://a.com/x", "a.org/x", None, "x://org", "x://"]
