@@ -174,6 +174,20 @@ def test_joined_words_score_like_those_in_memory(spark, monkeypatch):
         assert in_memory[column].tolist() == pytest.approx(joined[column].tolist(), rel=1e-9)
 
 
+def test_mixing_weights_learn_from_every_training_word(spark, monkeypatch):
+    """Made-up words: each different one of the training texts is learned from once, whatever text it is in."""
+    learned = []
+    learn = context_mixing.learn_weights
+    monkeypatch.setattr(context_mixing, "learn_weights", lambda taken: learned.append(taken.sum()) or learn(taken))
+    words = [f"w{k * k}" for k in range(300)]
+    docs = spark.createDataFrame([(k, f"{w} same") for k, w in enumerate(words)], "doc_id long, text string")
+    context_mixing.score_texts(docs, F.col("doc_id") < 200)
+    known = [w.encode() for w in [*words[:200], "same"]]
+    data = np.frombuffer(b" ".join([*known, b""]), np.uint8)
+    tree = context_mixing.code_tree(np.bincount(data, minlength=256))
+    assert learned == [tree.lengths[data].sum()]
+
+
 def test_large_clusters_are_told_apart_by_their_first_members(spark, monkeypatch):
     """Made-up near copies of two texts that share their first words: no member of one is compared with the other's."""
     from panelcast.llm import jaccard_join
