@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from panelcast.operators import panel
 from panelcast.operators.features import feature_grid
 from panelcast.operators.panel import clean_panel
 from panelcast.sources.tables import read_panel
+from tests.helpers import panel_rows
 
 
 def test_copies_collapse_and_conflicts_drop_out(spark):
@@ -23,3 +28,13 @@ def test_copies_collapse_and_conflicts_drop_out(spark):
 def test_features_shuffle_the_panel_once(spark, sf_tiny):
     plan = feature_grid(clean_panel(read_panel(spark, sf_tiny)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+
+
+def test_larger_panels_are_dealt_to_more_tasks(spark, monkeypatch):
+    frame = panel_rows(spark, {(f"s{k}", k % 3): [1.0] * 10 for k in range(200)})
+    expected = sorted(map(tuple, clean_panel(frame).select("SKU", "Date").collect()))
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 100)
+    clean = clean_panel(frame).select("SKU", "Date", F.spark_partition_id().alias("task"))
+    rows = clean.collect()
+    assert sorted((r.SKU, r.Date) for r in rows) == expected
+    assert max(Counter(r.task for r in rows).values()) <= 300
