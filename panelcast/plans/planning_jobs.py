@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecast as fc
 from panelcast.operators import training as tr
 from panelcast.operators.registry import usable_registry
-from panelcast.plans.common import FIRST_DATE, LONG_HORIZON, modelling_rows, output_folder, panel, registry
+from panelcast.plans.common import FIRST_DATE, LONG_HORIZON, forecast_panel, modelling_rows, output_folder, registry
 from panelcast.plans.forecast_jobs import backtest_rows
 from panelcast.plans.training_jobs import merge_registry
 from panelcast.session import reliable_checkpoint, table_folder
@@ -47,7 +47,7 @@ def trial_errors(history: DataFrame, models: DataFrame, first: dt.date, horizon:
 def forecast_unmodelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast segments without a registered model, each by the registered model that errs least on its last four weeks."""
     models = usable_registry(registry(spark, data_dir))
-    rows = panel(spark, data_dir, until=LAST_DATE)
+    rows = forecast_panel(spark, data_dir, FIRST_BACKTEST, LAST_DATE)
     own = models.select("cluster_id")
     rows = rows.filter(F.col("cluster_id").isNotNull()).join(own, "cluster_id", "left_anti")
     # Every model is tried on every such segment; both tables have one row per segment.
@@ -67,7 +67,7 @@ def promotion_week_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each scenario is a series of its own, so an ad also moves the days after it.
     """
-    rows = panel(spark, data_dir, until=LAST_DATE).filter(F.col("cluster_id").isNotNull())
+    rows = forecast_panel(spark, data_dir, FIRST_DATE, LAST_DATE).filter(F.col("cluster_id").isNotNull())
     recent = fc.trim_history(rows, FIRST_DATE, DEFAULT_FEATURES.lookback, fc.SPEC)
     week = F.floor(F.datediff("Date", F.lit(FIRST_DATE)) / 7) + 1  # history lies in week 0 or before
     scenarios = recent.withColumn("ad_week", F.explode(F.sequence(F.lit(0), F.lit(WEEKS)))).withColumn(
@@ -94,7 +94,7 @@ def promote_retrained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     new = reliable_checkpoint(tr.registry_rows(tr.refit_rows(fitted, ridge), f"{folder}/models"))
     both = usable_registry(current).withColumn("is_new", F.lit(False)).unionByName(
         usable_registry(new).withColumn("is_new", F.lit(True)))
-    history = panel(spark, data_dir, until=FIRST_DATE - dt.timedelta(days=1))
+    history = forecast_panel(spark, data_dir, FIRST_BACKTEST, FIRST_DATE - dt.timedelta(days=1))
     tried = trial_errors(history, both.withColumn("runs_on", F.col("cluster_id")), FIRST_BACKTEST, LONG_HORIZON)
     old_or_new = {name: F.max(F.when(F.col("is_new") == is_new, F.col(column))) for name, is_new, column in (
         ("old_deployment_id", False, "deployment_id"), ("old_mae", False, "mae"), ("new_mae", True, "mae"))}
