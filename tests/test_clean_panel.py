@@ -12,6 +12,7 @@ from panelcast.operators import panel
 from panelcast.operators.features import feature_grid
 from panelcast.operators.forecast import trim_history
 from panelcast.operators.panel import clean_panel, recent_rows
+from panelcast.plans import io_jobs
 from panelcast.sources.tables import read_panel
 from tests.helpers import DAY0, panel_rows
 
@@ -73,3 +74,10 @@ def test_recent_rows_hold_the_last_clean_rows_of_every_series(spark):
     recent = recent_rows(frame, first, lookback)
     assert recent.count() < frame.count()
     assert read_by_a_forecast(recent) == read_by_a_forecast(frame)
+
+
+def test_exporting_one_day_cleans_that_day_only(spark, sf_tiny, monkeypatch):
+    days = []
+    monkeypatch.setattr(io_jobs, "clean_panel", lambda df: days.extend(df.select("Date").distinct().collect()) or clean_panel(df))
+    assert io_jobs.csv_export_scoring_rows(spark, sf_tiny).count() > 0
+    assert [r.Date for r in days] == [io_jobs.FIRST_DATE]
