@@ -94,6 +94,23 @@ def test_features_see_only_what_was_delivered(spark):
                 assert r[mean_name(lag, n)] == (pytest.approx(np.mean(part)) if part else None)
 
 
+def test_deliveries_cross_batches_without_a_join(spark, capsys):
+    """A SKU's deliveries may start in one batch and end in a later one; what each day knew is never shuffled."""
+    rows = [(sku, DAY0 + dt.timedelta(days=d), 0, float(d), 100 * k + d) for k, sku in enumerate("ABCD") for d in range(3 + 9 * (k % 2))]
+    stored = spark.createDataFrame(rows, "SKU string, Date date, cluster_id int, Qty double, row_no long")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        built = point_in_time_features(stored)
+        found = {(r.SKU, r.Date): r.lag_3 for r in built.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == {(sku, day): qty - 3 if qty >= 3 else None for sku, day, _, qty, _ in rows}
+    capsys.readouterr()
+    built.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_segments_are_near_the_best_grouping(spark):
     draw = np.random.default_rng(3)
     series = {(f"S{k:03}", 0): [float(v) for v in draw.poisson(draw.choice([0.2, 2, 9, 40, 200]) * draw.uniform(0.7, 1.4), 30 if k % 7 else 5)]
